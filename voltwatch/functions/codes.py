@@ -42,5 +42,4 @@ def parse_slash_date(col: Column | str) -> Column:
 
 def parse_iso_date(col: Column | str) -> Column:
     """A 'yyyy-MM-dd' date, as the indicator deliveries write it; else null."""
-    c = _col(col)
-    return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.try_to_date(_col(col), "yyyy-MM-dd")

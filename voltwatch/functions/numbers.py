@@ -61,11 +61,15 @@ def whole_number(col: Column | str) -> Column:
     """Trimmed text read as a decimal number with no non-zero fraction, as int.
 
     '2025', '2025.0', '07' and '+3' are whole numbers; '1.5', 'x' and '' are
-    null, and so is anything outside the 32-bit range.
+    null, and so is anything outside the 32-bit range. Plain integers take the
+    cast directly; only texts with a decimal point go through the pattern.
     """
     t = trim_ws(_col(col))
-    ok = t.rlike("^[+-]?([0-9]+[.]?0*|[.]0+)$")
-    sign = F.regexp_extract(t, "^([+-]?)", 1)
-    digits = F.regexp_replace(F.regexp_extract(t, "^[+-]?([0-9]*)", 1), "^0+", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    return F.when(ok & (F.length(digits) <= 10), F.concat(sign, digits).try_cast("int"))
+    direct = t.try_cast("int")
+    int_part = F.substring_index(t, ".", 1)
+    has_digits = F.length(F.btrim(int_part, F.lit("+-"))) > 0
+    zero_fraction = F.when(
+        t.rlike("^[+-]?([0-9]+[.]0*|[.]0+)$"),
+        F.when(has_digits, int_part.try_cast("int")).otherwise(F.lit(0)),
+    )
+    return F.coalesce(direct, zero_fraction)

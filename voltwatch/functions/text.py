@@ -7,6 +7,7 @@ the folding table.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -18,9 +19,13 @@ from pyspark.sql import types as T
 # White space as Python's str.isspace() defines it: ASCII controls \t-\r and
 # \x1c-\x1f, space, NEL, no-break space, the Unicode space separators, and
 # the line and paragraph separators.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITE_SPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
 
-_TRIM_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 _RUN_PATTERN = f"{WHITE_SPACE_CLASS}+"
 
 # Code point ranges whose compatibility decomposition (NFKD) keeps some ASCII:
@@ -74,7 +79,7 @@ def trim_ws(col: Column | str) -> Column:
     would survive it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_ws(col: Column | str) -> Column:
@@ -96,14 +101,14 @@ def fold_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     up = F.upper(trim_ws(c))
     matching, replacement, multi = fold_tables()
-    slow = up
+    multi = [(ch, rep) for ch, rep in multi if ch.upper() == ch]
+    expanded = up
     for ch, rep in multi:
-        if ch.upper() == ch:
-            slow = F.replace(slow, F.lit(ch), F.lit(rep))
-    slow = F.translate(slow, matching, replacement)
-    slow = F.regexp_replace(slow, "[^\\x00-\\x7F]", "")
-    folded = F.when(up.rlike("^[\\x00-\\x7F]*$"), up).otherwise(trim_ws(F.upper(slow)))
-    return folded
+        expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
+    has_multi = up.rlike("[" + "".join(re.escape(ch) for ch, _ in multi) + "]")
+    expanded = F.when(has_multi, expanded).otherwise(up)
+    ascii_only = F.regexp_replace(F.translate(expanded, matching, replacement), "[^\\x00-\\x7F]", "")
+    return F.when(up.rlike("^[\\x00-\\x7F]*$"), up).otherwise(trim_ws(F.upper(ascii_only)))
 
 
 def fold_spaced(col: Column | str) -> Column:

@@ -28,6 +28,7 @@ ENRICHED_COLUMNS = [
 CROSSWALK_BROADCAST_ROWS = 2_000_000
 POPULATION_BROADCAST_ROWS = 1_000_000
 WEATHER_BROADCAST_ROWS = 1_000_000
+STATION_FILES_BROADCAST_ROWS = 2_000_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int, label: str = "dimension") -> DataFrame:

@@ -100,7 +100,8 @@ class Study:
     # weather
     @cached_property
     def usable_station_files(self) -> DataFrame:
-        return sf.usable_files(self.station_lines, self.params)
+        files = sf.usable_files(self.station_lines, self.params)
+        return en.checked_broadcast(files, en.STATION_FILES_BROADCAST_ROWS, "station files")
 
     @cached_property
     def station_hours(self) -> DataFrame:

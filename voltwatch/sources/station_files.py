@@ -31,9 +31,9 @@ HOURLY_COLUMNS = ["file_name", "state", "station", "station_code", "year", "mont
 
 def station_file_lines(lines: DataFrame) -> DataFrame:
     """Lines of files named '*.csv' in any case, without a trailing carriage return."""
-    return lines.filter(F.lower(F.col("file_name")).endswith(".csv")).select(
-        "file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("text")
-    )
+    line = F.col("line")
+    text = F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line)
+    return lines.filter(F.lower(F.col("file_name")).endswith(".csv")).select("file_name", "line_no", text.alias("text"))
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
