@@ -486,3 +486,18 @@ def stratified_indicator_sample(spark: SparkSession, data_dir: str, fraction: fl
     rows = rows.select("set_id", "indicator", "year", "month", "value", "municipality_code", "municipality_name", "state")
     return rows.filter(F.rand(seed) < fraction)
 
+
+
+def overlapping_set_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of sets that share municipalities."""
+    from voltwatch.operators.graph import overlapping_components
+
+    return overlapping_components(_study(spark, data_dir).crosswalk)
+
+
+def fec_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of weather models of monthly set FEC, against a mean baseline."""
+    from voltwatch.operators.model import fit_and_score, model_points
+
+    s = _study(spark, data_dir)
+    return fit_and_score(spark, model_points(_tuples(s, "FEC").drop("indicator"), s.weather_dim))
