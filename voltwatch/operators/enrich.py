@@ -16,6 +16,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltwatch.session import new_work_dir
+
 log = logging.getLogger(__name__)
 
 ENRICHED_COLUMNS = [
@@ -31,18 +33,31 @@ WEATHER_BROADCAST_ROWS = 1_000_000
 STATION_FILES_BROADCAST_ROWS = 2_000_000
 
 
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Lineage ends here: later jobs read the written rows, and a lost executor
+    recomputes nothing upstream. Unlike an RDD checkpoint, the rows are
+    computed by a single job.
+    """
+    path = new_work_dir(df.sparkSession, f"materialized/{label.replace(' ', '-')}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int, label: str = "dimension") -> DataFrame:
     """Materialise ``df`` and broadcast it only if it has at most ``max_rows`` rows.
 
-    The checkpoint writes the rows to the shared checkpoint folder, so the
-    count and the later join read the same rows and lineage ends here.
+    The rows are written once to the shared checkpoint folder, so the count
+    and the later join read the same rows; the count of a written Parquet
+    table comes from file footers.
     """
-    ckpt = df.checkpoint(eager=True)
-    n = ckpt.count()
+    table = materialize(df, label)
+    n = table.count()
     if n <= max_rows:
-        return F.broadcast(ckpt)
+        return F.broadcast(table)
     log.warning("%s has %d rows, above the broadcast limit of %d; joining by shuffle", label, n, max_rows)
-    return ckpt
+    return table
 
 
 def join_crosswalk(indicators: DataFrame, crosswalk: DataFrame) -> DataFrame:

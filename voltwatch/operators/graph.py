@@ -6,7 +6,7 @@ sets and a set the smallest label of its municipalities. Rounds stop when no
 label changes, which takes about as many rounds as the longest chain of sets.
 Each round is two joins and two minimum aggregations (combined map-side, so a
 municipality shared by a third of all sets is reduced before the shuffle);
-the labels are checkpointed every round so lineage stays short and a lost
+the labels are written to the checkpoint folder every round so lineage stays short and a lost
 executor never replays earlier rounds.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltwatch.operators.enrich import materialize
+
 
 def set_municipality_edges(crosswalk: DataFrame) -> DataFrame:
     """Distinct (set_id, municipality_code) links with both ends known."""
@@ -25,16 +27,19 @@ def set_municipality_edges(crosswalk: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(set_id, component): the smallest set id reachable through shared municipalities."""
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("set_id").distinct().withColumn("component", F.col("set_id")).checkpoint(eager=True)
+    edges = materialize(edges, "component edges")
+    labels = materialize(edges.select("set_id").distinct().withColumn("component", F.col("set_id")), "component labels")
     for _ in range(max_rounds):
         muni = edges.join(labels, "set_id").groupBy("municipality_code").agg(F.min("component").alias("m"))
         proposed = edges.join(muni, "municipality_code").groupBy("set_id").agg(F.min("m").alias("p"))
-        nxt = labels.join(proposed, "set_id", "left").select(
-            "set_id",
-            F.least(F.col("component"), F.coalesce(F.col("p"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("p"), F.col("component")) < F.col("component")).alias("_changed"),
-        ).checkpoint(eager=True)
+        nxt = materialize(
+            labels.join(proposed, "set_id", "left").select(
+                "set_id",
+                F.least(F.col("component"), F.coalesce(F.col("p"), F.col("component"))).alias("component"),
+                (F.coalesce(F.col("p"), F.col("component")) < F.col("component")).alias("_changed"),
+            ),
+            "component labels",
+        )
         changed = nxt.filter("_changed").limit(1).count()
         labels = nxt.drop("_changed")
         if changed == 0:

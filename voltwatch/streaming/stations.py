@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwatch.config import DEFAULT_PARAMS, StudyParams
+from voltwatch.operators.enrich import materialize
 from voltwatch.operators.weather import STATION_KEY
 from voltwatch.sinks import stores
 from voltwatch.sources import station_files as sf
@@ -72,7 +73,7 @@ class StationMonthStream:
             "batch", F.lit(batch_id)
         )
         stores.overwrite_partitions(lines, self.lines_path, ["bucket", "batch"])
-        touched = lines.select("bucket", "file_name").distinct().checkpoint(eager=True)
+        touched = materialize(lines.select("bucket", "file_name").distinct(), "touched station files")
         stored = self.spark.read.schema(
             "file_name string, line_no bigint, line string, bucket int, batch bigint"
         ).parquet(self.lines_path)
