@@ -172,18 +172,20 @@ def current_values(clean: DataFrame) -> DataFrame:
     Latest ``generated_on`` wins; among rows of that date the largest value.
     ``versions`` counts the clean rows of the key, repeats included. The
     aggregation is associative, so it gives the same result for any order or
-    split of the deliveries.
+    split of the deliveries. It runs as two hash aggregations: per key and
+    delivery date first (repeats and same-day rows collapse map-side), then per
+    key, picking the value of the latest date.
     """
-    agg = clean.groupBy(*PERIOD_KEY).agg(
-        F.max(_latest()).alias("cur"),
-        F.count(F.lit(1)).alias("versions"),
+    per_date = clean.groupBy(*PERIOD_KEY, "generated_on").agg(
+        F.max("value").alias("v"), F.count(F.lit(1)).alias("n")
     )
-    return agg.select(
-        *PERIOD_KEY,
-        F.col("cur.v").alias("value"),
-        F.col("cur.g").alias("generated_on"),
-        F.col("versions").cast("bigint"),
+    order = F.coalesce(F.col("generated_on"), F.lit("0001-01-01").cast("date"))
+    agg = per_date.groupBy(*PERIOD_KEY).agg(
+        F.max_by("v", order).alias("value"),
+        F.max("generated_on").alias("generated_on"),
+        F.sum("n").alias("versions"),
     )
+    return agg.select(*PERIOD_KEY, "value", "generated_on", F.col("versions").cast("bigint"))
 
 
 def values_as_of(clean: DataFrame, as_of: str) -> DataFrame:
