@@ -61,3 +61,18 @@ def test_hourly_rows_and_station_months(spark):
     assert ("A005", 3) not in months  # no ESTACAO key: the station-month key is incomplete
     states = {(r.state, r.month): r for r in wx.state_months(wx.station_months(hours, StudyParams())).collect()}
     assert states[("SP", 1)].station_count == 1  # two codes share the name ALFA
+
+
+def test_raw_station_files_become_the_line_table(spark, scratch):
+    import os
+
+    # File contents are made up for the test; one file ends lines with CR LF.
+    files = {"X.CSV": "UF:;SP\nESTACAO:;ALFA\n", "Y.csv": "UF:;RJ\r\nESTAÇÃO:;BETA\r\nlast"}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(text.encode("latin-1"))
+    got = sorted(tuple(r) for r in sf.read_station_files(spark, scratch).collect())
+    assert got == [
+        ("X.CSV", 1, "UF:;SP"), ("X.CSV", 2, "ESTACAO:;ALFA"),
+        ("Y.csv", 1, "UF:;RJ\r"), ("Y.csv", 2, "ESTAÇÃO:;BETA\r"), ("Y.csv", 3, "last"),
+    ]

@@ -10,7 +10,7 @@ file name and split with array functions. No Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwatch.config import (
@@ -29,6 +29,27 @@ from voltwatch.functions import parse_slash_date, parse_weather_number, trim_ws
 HOURLY_COLUMNS = ["file_name", "state", "station", "station_code", "year", "month", "rain_mm", "gust_ms"]
 
 
+def read_station_files(spark: SparkSession, folder: str, glob: str = "*.{CSV,csv}") -> DataFrame:
+    """The line table of a folder of raw station files: (file_name, line_no, line).
+
+    Files are read whole with ``binaryFile`` (one station-period per file, a
+    year of hours at most), decoded as Latin-1 and split into numbered lines,
+    all with built-in functions. A final empty piece after the last newline is
+    not a line.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    text = F.decode(F.col("content"), "ISO-8859-1")
+    exploded = files.select(
+        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.posexplode(F.split(text, "\n")).alias("pos", "line"),
+        F.size(F.split(text, "\n")).alias("n"),
+    )
+    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
+    return exploded.filter(~last_empty).select(
+        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
 def station_file_lines(lines: DataFrame) -> DataFrame:
     """Lines of files named '*.csv' in any case, without a trailing carriage return."""
     line = F.col("line")
