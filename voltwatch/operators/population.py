@@ -45,15 +45,18 @@ def header_candidates(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAM
     ``codes_below`` counts later rows of the same sheet with a non-null cell
     there; ``accepted`` needs at least ``params.min_codes`` of them.
     """
-    folded = sheet_rows.select(
-        "workbook", "sheet_idx", "sheet_name", "row_idx", _folded_cells().alias("folded")
-    )
-    text = F.array_join(F.col("folded"), " ")
+    # Folding works character by character, so the folded row text contains a
+    # keyword exactly when the row text folded as a whole does; only the few
+    # matching rows have their cells folded one by one.
+    text = fold_text(F.array_join(F.col("cells"), " "))
     cond = None
     for kw in HEADER_KEYWORDS:
         part = text.contains(kw)
         cond = part if cond is None else cond & part
-    cands = folded.filter(cond).select(
+    folded = sheet_rows.filter(cond).select(
+        "workbook", "sheet_idx", "sheet_name", "row_idx", _folded_cells().alias("folded")
+    )
+    cands = folded.select(
         "workbook", "sheet_idx", "sheet_name", F.col("row_idx").alias("header_row_idx"),
         _first_position(F.col("folded"), "COD", "MUNIC").alias("code_column"),
         F.col("folded").alias("header"),
