@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwatch.config import DEFAULT_PARAMS, StudyParams
-from voltwatch.operators.enrich import materialize
+from voltwatch.operators.enrich import STATION_FILES_BROADCAST_ROWS, checked_broadcast
 from voltwatch.operators.weather import STATION_KEY
 from voltwatch.sinks import stores
 from voltwatch.sources import station_files as sf
@@ -73,11 +73,13 @@ class StationMonthStream:
             "batch", F.lit(batch_id)
         )
         stores.overwrite_partitions(lines, self.lines_path, ["bucket", "batch"])
-        touched = materialize(lines.select("bucket", "file_name").distinct(), "touched station files")
+        touched = checked_broadcast(
+            lines.select("bucket", "file_name").distinct(), STATION_FILES_BROADCAST_ROWS, "touched station files"
+        )
         stored = self.spark.read.schema(
             "file_name string, line_no bigint, line string, bucket int, batch bigint"
         ).parquet(self.lines_path)
-        file_lines = stored.join(F.broadcast(touched), ["bucket", "file_name"], "left_semi").select(
+        file_lines = stored.join(touched, ["bucket", "file_name"], "left_semi").select(
             "file_name", "line_no", "line"
         )
         fresh = file_contributions(file_lines, self.params)
