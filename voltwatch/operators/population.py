@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from voltwatch.config import DEFAULT_PARAMS, HEADER_KEYWORDS, StudyParams
@@ -101,12 +101,12 @@ def workbook_choice(sheet_rows: DataFrame) -> DataFrame:
     lower = F.lower(F.col("workbook"))
     names = names.filter(lower.endswith(".xls") | lower.endswith(".xlsx"))
     names = names.withColumn("_rank", F.struct(lower.endswith(".xlsx").alias("x"), F.col("workbook").alias("w")))
-    best = names.agg(F.min("_rank").alias("best"), F.count(F.lit(1)).alias("candidates"))
-    j = names.withColumn("_k", F.lit(0)).join(best.withColumn("_k", F.lit(0)), "_k")
-    return j.select(
+    # One row per offered workbook file name: a handful, so one ordered window suffices.
+    everything = Window.partitionBy()
+    return names.select(
         "workbook",
-        (F.col("_rank") == F.col("best")).alias("chosen"),
-        F.col("candidates").cast("bigint"),
+        (F.col("_rank") == F.min("_rank").over(everything)).alias("chosen"),
+        F.count(F.lit(1)).over(everything).cast("bigint").alias("candidates"),
     )
 
 

@@ -163,8 +163,8 @@ def coverage(hours: DataFrame, stations: DataFrame, states: DataFrame, params: S
     )
 
 
-def weather_profile(lines_files: DataFrame, states: DataFrame) -> DataFrame:
-    """One row: station files offered, states covered and state-month rows."""
-    f = lines_files.agg(F.count(F.lit(1)).alias("station_files"))
-    s = states.agg(F.count_distinct("state").alias("weather_states"), F.count(F.lit(1)).alias("weather_state_months"))
-    return f.withColumn("_k", F.lit(0)).join(s.withColumn("_k", F.lit(0)), "_k").drop("_k")
+def weather_profile(lines_files: DataFrame, states: DataFrame) -> dict[str, int]:
+    """Station files offered, states covered and state-month rows (three small counts)."""
+    files = lines_files.agg(F.count(F.lit(1))).first()[0]
+    s = states.agg(F.count_distinct("state"), F.count(F.lit(1))).first()
+    return {"station_files": int(files), "weather_states": int(s[0]), "weather_state_months": int(s[1])}
