@@ -85,3 +85,14 @@ def test_full_run_reports_and_exports(spark, study, tmp_path):
     back = delimited.read_export(spark, out)
     values = sorted(r.ValorIndicador for r in back.collect())
     assert "1,5" in values and "0,75" in values and "3000" in values
+
+
+def test_null_safe_join_matches_missing_keys(spark):
+    from voltwatch.operators import enrich as en
+
+    left = spark.createDataFrame([(None, 1.0), ("7", 2.0)], "municipality_code string, value double")
+    right = spark.createDataFrame([(None, "n", 5.0)], "municipality_code string, census_name string, population double")
+    plain = en.join_population(left, right).collect()
+    safe = en.join_population(left, right, null_safe=True).collect()
+    assert all(r.population is None for r in plain)
+    assert sorted((r.value, r.population) for r in safe) == [(1.0, 5.0), (2.0, None)]

@@ -76,3 +76,14 @@ def test_raw_station_files_become_the_line_table(spark, scratch):
         ("X.CSV", 1, "UF:;SP"), ("X.CSV", 2, "ESTACAO:;ALFA"),
         ("Y.csv", 1, "UF:;RJ\r"), ("Y.csv", 2, "ESTAÇÃO:;BETA\r"), ("Y.csv", 3, "last"),
     ]
+
+
+def test_sentinel_and_empty_month_options(spark):
+    hours = sf.station_hours(_lines(spark), sentinels=(-9999.0,))
+    rows = {(r.file_name, r.hour): r for r in hours.collect()}
+    assert rows[("B.csv", "0000 UTC")].rain_mm is None
+    empty = station_file("SE", "SP", "OMEGA", "A010", ["2025/01/01;0000 UTC;;;"])
+    lines = spark.createDataFrame(line_rows({"O.CSV": empty}), tables.STATION_LINES_SCHEMA)
+    default = wx.station_months(sf.station_hours(lines), StudyParams()).first()
+    as_null = wx.station_months(sf.station_hours(lines), StudyParams(), empty_as_null=True).first()
+    assert default.rain_total_mm == 0.0 and as_null.rain_total_mm is None

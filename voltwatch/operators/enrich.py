@@ -60,20 +60,31 @@ def checked_broadcast(df: DataFrame, max_rows: int, label: str = "dimension") ->
     return table
 
 
-def join_crosswalk(indicators: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    if not null_safe:
+        return left.join(right, keys, "left")
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def join_crosswalk(indicators: DataFrame, crosswalk: DataFrame, null_safe: bool = False) -> DataFrame:
     """Each indicator row once per matching crosswalk row, or once with null municipality.
 
     Keys compare as exact text after the loads' trimming; a null set id never
-    matches. Repeated crosswalk rows repeat the fact.
+    matches unless ``null_safe`` is set. Repeated crosswalk rows repeat the fact.
     """
     cw = crosswalk.select("set_id", "municipality_code", "municipality_name", "state")
-    return indicators.join(cw, "set_id", "left")
+    return _left_join(indicators, cw, ["set_id"], null_safe)
 
 
-def join_population(rows: DataFrame, population: DataFrame) -> DataFrame:
+def join_population(rows: DataFrame, population: DataFrame, null_safe: bool = False) -> DataFrame:
     """Add census name and population by exact municipality code."""
     pop = population.select("municipality_code", "census_name", "population")
-    return rows.join(pop, "municipality_code", "left")
+    return _left_join(rows, pop, ["municipality_code"], null_safe)
 
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:

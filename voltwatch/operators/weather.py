@@ -24,15 +24,17 @@ def _keyed(hours: DataFrame, params: StudyParams) -> DataFrame:
     return hours.filter(cond)
 
 
-def station_months(hours: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
+def station_months(hours: DataFrame, params: StudyParams = DEFAULT_PARAMS, empty_as_null: bool = False) -> DataFrame:
     """One row per station and month of the target year.
 
-    Rain totals are 0 when no hour has a reading; the strongest gust is null
-    when none was measured; heavy hours count rain at or above the threshold.
-    Repeated hours count each time.
+    Rain totals are 0 when no hour has a reading (null with ``empty_as_null``,
+    so that such months do not pull a state mean down); the strongest gust is
+    null when none was measured; heavy hours count rain at or above the
+    threshold. Repeated hours count each time.
     """
+    total = F.sum("rain_mm") if empty_as_null else F.coalesce(F.sum("rain_mm"), F.lit(0.0))
     out = _keyed(hours, params).groupBy(*STATION_KEY).agg(
-        F.coalesce(F.sum("rain_mm"), F.lit(0.0)).alias("rain_total_mm"),
+        total.alias("rain_total_mm"),
         F.max("gust_ms").alias("max_gust_ms"),
         F.count_if(F.col("rain_mm") >= params.rain_threshold_mm).cast("bigint").alias("heavy_rain_hours"),
         F.count(F.lit(1)).cast("bigint").alias("hours"),

@@ -150,12 +150,19 @@ def usable_files(lines: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> Data
     return layouts.join(tags, "file_name", "left")
 
 
-def station_hours(lines: DataFrame, params: StudyParams = DEFAULT_PARAMS, files: DataFrame | None = None) -> DataFrame:
+def station_hours(
+    lines: DataFrame,
+    params: StudyParams = DEFAULT_PARAMS,
+    files: DataFrame | None = None,
+    sentinels: tuple[float, ...] = (),
+) -> DataFrame:
     """Hourly rows of every usable station file, tagged with the file's station.
 
     Each data line is split on ';' and cut at its own file's column positions.
     Date, rain and gust texts are kept next to their parsed values so the
-    parsing reports can reuse this table. Repeated hours stay.
+    parsing reports can reuse this table. Repeated hours stay. Readings equal
+    to one of ``sentinels`` (for example -9999) become null; by default every
+    number is kept as read.
     """
     files = usable_files(lines, params) if files is None else files
     body = station_file_lines(lines).filter(F.col("line_no") > params.preamble_lines + 1)
@@ -177,14 +184,20 @@ def station_hours(lines: DataFrame, params: StudyParams = DEFAULT_PARAMS, files:
         hour_text.alias("hour"),
         F.year(obs).alias("year"),
         F.month(obs).alias("month"),
-        parse_weather_number(rain_text).alias("rain_mm"),
-        parse_weather_number(gust_text).alias("gust_ms"),
+        _unless_sentinel(parse_weather_number(rain_text), sentinels).alias("rain_mm"),
+        _unless_sentinel(parse_weather_number(gust_text), sentinels).alias("gust_ms"),
         date_text.alias("data_text"),
         rain_text.alias("rain_text"),
         gust_text.alias("gust_text"),
     )
 
 
+def _unless_sentinel(value: Column, sentinels: tuple[float, ...]) -> Column:
+    if not sentinels:
+        return value
+    return F.when(~value.isin(list(sentinels)), value)
+
+
 def rejected_files(lines: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
     """Files the weather load skips or only partly uses, with the first reason."""
     inv = file_inventory(lines)
