@@ -47,8 +47,9 @@ def test_merge_order_and_split_do_not_matter_and_repeats_are_ignored(spark, scra
     store = CurrentValueStore(spark, os.path.join(scratch, "cur"))
     for i, part in enumerate(parts):
         store.merge(spark.createDataFrame(part, clean.schema), f"d{i}")
-    assert store.merge(spark.createDataFrame(parts[0], clean.schema), "d0") is None
+    store.merge(spark.createDataFrame(parts[0], clean.schema), "d0")
     store.cleanup()
+    assert store.merged_ids() == {"d0", "d1", "d2"}
     got = _as_set(store.read())
     assert got == expected
     cur = {(r.set_id, r.indicator, r.year): (r.value, r.versions) for r in store.read().collect()}

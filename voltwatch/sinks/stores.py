@@ -8,8 +8,9 @@ Three write patterns cover the stored outputs:
 * ``overwrite_partitions`` replaces only the partitions present in the new
   rows (Spark's dynamic partition overwrite); other partitions stay.
 * ``CurrentValueStore`` merges deliveries into a table of current values
-  partitioned by year, rewriting only the years a delivery touches, and
-  records merged delivery ids so that a repeated merge changes nothing.
+  partitioned by year, rewriting only the years a delivery touches; each
+  delivery's contribution is its own partition, so a repeated or resumed
+  merge changes nothing.
 
 Old snapshot folders are left in place for readers still using them;
 removing them is a retention decision for the table's owner.
@@ -26,7 +27,6 @@ from pyspark.sql import types as T
 from voltwatch.operators.indicators import PERIOD_KEY
 
 POINTER = "_CURRENT"
-LEDGER = "_deliveries"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -97,8 +97,6 @@ CURRENT_SCHEMA = T.StructType(
 )
 CURRENT_COLUMNS = ["set_id", "indicator", "year", "month", "value", "generated_on", "versions"]
 
-LEDGER_SCHEMA = T.StructType([T.StructField("delivery_id", T.StringType()), T.StructField("rows", T.LongType())])
-
 
 def _holder_order():
     """Order of the row holding a key's current value: latest date, largest value,
@@ -138,30 +136,37 @@ def current_rows(clean: DataFrame, versions: str | None = None) -> DataFrame:
 class CurrentValueStore:
     """Current indicator values kept at ``root``, merged delivery by delivery.
 
-    The data lives in ``root/data`` partitioned by year. A merge reads only
-    the year partitions the delivery touches, combines them with the
-    delivery's own per-key result (an associative aggregation, so order and
-    split of deliveries do not matter), stages the merged years in a fresh
-    folder and swaps those partitions in. Merged delivery ids are appended to
-    ``root/_deliveries``; merging an id again is a no-op.
+    Each delivery's per-key result (latest value and row count) is stored as
+    its own contribution partition, ``contributions/year=<y>/delivery=<id>``;
+    the current values in ``data`` (partitioned by year) are the contributions
+    of a year combined with the same associative aggregation. A merge rewrites
+    the delivery's contribution partitions and then recomputes only the years
+    the delivery touches. Both steps replace whole partitions with values that
+    depend only on the stored contributions, so merging a delivery again, or
+    rerunning a merge interrupted at any point, leaves the same table; order
+    and split of the deliveries do not matter.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/data"
-        self.ledger_path = f"{self.root}/{LEDGER}"
+        self.contrib_path = f"{self.root}/contributions"
         self._staging: list[str] = []
 
     def _exists(self, path: str) -> bool:
         fs, p = _hadoop_path(self.spark, path)
         return bool(fs.exists(p))
 
+    def _contributions(self) -> DataFrame:
+        schema = T.StructType(list(CURRENT_SCHEMA.fields) + [T.StructField("delivery", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.contrib_path)
+
     def merged_ids(self) -> set[str]:
-        if not self._exists(self.ledger_path):
+        """Ids of the deliveries merged so far (a small set: one per delivery)."""
+        if not self._exists(self.contrib_path):
             return set()
-        ids = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).select("delivery_id").distinct()
-        return {r[0] for r in ids.collect()}
+        return {r[0] for r in self._contributions().select("delivery").distinct().collect()}
 
     def read(self) -> DataFrame:
         """All stored columns, including the labels of the row holding each value."""
@@ -169,34 +174,32 @@ class CurrentValueStore:
             return self.spark.createDataFrame([], CURRENT_SCHEMA)
         return self.spark.read.schema(CURRENT_SCHEMA).parquet(self.data_path).select(*CURRENT_SCHEMA.names)
 
-    def merge(self, clean_rows: DataFrame, delivery_id: str) -> DataFrame | None:
-        """Merge one delivery of clean rows; returns its changed keys, or None if already merged.
+    def merge(self, clean_rows: DataFrame, delivery_id: str) -> DataFrame:
+        """Merge one delivery of clean rows and return the keys it touches.
 
-        The changed keys (set, indicator, year, month) let downstream tables
-        refresh only what the delivery touched.
+        The keys (set, indicator, year, month) let downstream tables refresh
+        only what the delivery touched.
         """
-        if delivery_id in self.merged_ids():
-            return None
         staging_root = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        staged_delivery = f"{staging_root}/delivery"
-        current_rows(clean_rows).write.parquet(staged_delivery)
-        delivered = self.spark.read.schema(CURRENT_SCHEMA).parquet(staged_delivery).select(*CURRENT_SCHEMA.names)
+        self._staging.append(staging_root)
+        staged = f"{staging_root}/delivery"
+        current_rows(clean_rows).write.parquet(staged)
+        delivered = self.spark.read.schema(CURRENT_SCHEMA).parquet(staged).select(*CURRENT_SCHEMA.names)
+        overwrite_partitions(delivered.withColumn("delivery", F.lit(delivery_id)), self.contrib_path, ["year", "delivery"])
         years = [r[0] for r in delivered.select("year").distinct().collect()]
-        stored = self.read()
-        known = [y for y in years if y is not None]
-        touched = stored.filter(F.col("year").isin(known) | (F.col("year").isNull() & F.lit(None in years)))
-        merged = current_rows(touched.unionByName(delivered), versions="versions")
-        staged_merge = f"{staging_root}/merged"
-        merged.write.partitionBy("year").parquet(staged_merge)
         if years:
+            known = [y for y in years if y is not None]
+            touched = self._contributions().filter(
+                F.col("year").isin(known) | (F.col("year").isNull() & F.lit(None in years))
+            )
+            merged = current_rows(touched.select(*CURRENT_SCHEMA.names), versions="versions")
+            staged_merge = f"{staging_root}/merged"
+            merged.write.partitionBy("year").parquet(staged_merge)
             overwrite_partitions(
                 self.spark.read.schema(CURRENT_SCHEMA).parquet(staged_merge).select(*CURRENT_SCHEMA.names),
                 self.data_path,
                 ["year"],
             )
-        n = delivered.agg(F.sum("versions")).first()[0] or 0
-        self.spark.createDataFrame([(delivery_id, int(n))], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
-        self._staging.append(staging_root)
         return delivered.select(*PERIOD_KEY)
 
     def cleanup(self) -> None:

@@ -2,9 +2,9 @@
 
 Each micro-batch is cleaned like the batch load and merged into a
 ``CurrentValueStore`` under the delivery id ``batch-<id>``. Spark's
-checkpoint records which input files each batch consumed, and the store's
-ledger records which batches were merged, so a restarted stream neither
-skips nor double-counts a batch.
+checkpoint records which input files each batch consumed, and a replayed
+batch rewrites its own contribution partitions in the store, so a restarted
+stream neither skips nor double-counts a batch.
 """
 
 from __future__ import annotations
