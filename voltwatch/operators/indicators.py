@@ -59,11 +59,18 @@ def _month_ok() -> Column:
 def load_indicators(raw: DataFrame, params: StudyParams = DEFAULT_PARAMS, observation: Observation | None = None) -> DataFrame:
     """Rows of the target year's valid values of the studied indicators.
 
-    Repeats and corrections all stay; zero and negative values stay. When an
-    ``Observation`` is given it receives ``rows_read`` and ``rows_kept`` from
-    the same pass that produces the rows.
+    Repeats and corrections all stay; zero and negative values stay. Only the
+    columns the filters need are typed before filtering; names are trimmed
+    for the kept rows. When an ``Observation`` is given it receives
+    ``rows_read`` and ``rows_kept`` from the same pass that produces the rows.
     """
-    typed = typed_indicators(raw)
+    typed = raw.select(
+        "set_id", "set_name", "distributor",
+        trim_ws("indicator").alias("indicator"),
+        whole_number("year_text").alias("year"),
+        whole_number("month_text").alias("month"),
+        parse_br_number("value_text").alias("value"),
+    )
     keep = (
         (F.col("year") == params.year)
         & _indicator_ok(params)
@@ -77,8 +84,15 @@ def load_indicators(raw: DataFrame, params: StudyParams = DEFAULT_PARAMS, observ
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(F.col("_keep")).alias("rows_kept"),
         )
-        return typed.filter("_keep").select(*LOAD_COLUMNS)
-    return typed.filter(keep).select(*LOAD_COLUMNS)
+        kept = typed.filter("_keep")
+    else:
+        kept = typed.filter(keep)
+    return kept.select(
+        trim_ws("set_id").alias("set_id"),
+        trim_ws("set_name").alias("set_name"),
+        trim_ws("distributor").alias("distributor"),
+        "indicator", "year", "month", "value",
+    )
 
 
 def filter_funnel(raw: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
