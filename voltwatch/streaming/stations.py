@@ -76,9 +76,11 @@ class StationMonthStream:
         touched = checked_broadcast(
             lines.select("bucket", "file_name").distinct(), STATION_FILES_BROADCAST_ROWS, "touched station files"
         )
+        # At most BUCKETS small integers: the folders to read, so the scan skips the others.
+        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         stored = self.spark.read.schema(
             "file_name string, line_no bigint, line string, bucket int, batch bigint"
-        ).parquet(self.lines_path)
+        ).parquet(self.lines_path).filter(F.col("bucket").isin(buckets))
         file_lines = stored.join(touched, ["bucket", "file_name"], "left_semi").select(
             "file_name", "line_no", "line"
         )
