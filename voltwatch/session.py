@@ -51,9 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster")
         root = tempfile.mkdtemp(prefix="voltwatch-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root)  # also remembers the fallback folder for later calls
     return root.rstrip("/")
 
 
