@@ -49,18 +49,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of true values; a run ends with its text."""
-    before = np.empty_like(inside)
-    before[:1] = False
-    before[1:] = inside[:-1]
-    before[offsets[:-1][offsets[:-1] < len(inside)]] = False
-    starts = np.flatnonzero(inside & ~before)
-    after = np.empty_like(inside)
-    after[-1:] = False
-    after[:-1] = inside[1:]
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
-    return starts, np.flatnonzero(inside & ~after) + 1
+def runs(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of equal bytes in ``kinds``, zeros left out; a run ends with its text."""
+    before = np.zeros_like(kinds)
+    before[1:] = kinds[:-1]
+    before[offsets[:-1][offsets[:-1] < len(kinds)]] = 0
+    after = np.zeros_like(kinds)
+    after[:-1] = kinds[1:]
+    after[offsets[1:][offsets[1:] > 0] - 1] = 0
+    return np.flatnonzero((kinds != 0) & (kinds != before)), np.flatnonzero((kinds != 0) & (kinds != after)) + 1
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
