@@ -80,7 +80,10 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
 def ledger(documents: DataFrame, text: str = "text") -> DataFrame:
     """The measurements and ``failures``, one bit for each rule of RULES that the text fails."""
     failed = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
-    return measure(documents, text).withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), failed).cast("long"))
+    # Spark copies deterministic columns into filters on them, and would measure every text again
+    # for each rule. The partition number keeps the measurements where they are.
+    here = F.spark_partition_id() * 0
+    return measure(documents, text).withColumn("failures", (reduce(lambda a, b: a.bitwiseOR(b), failed) + here).cast("long"))
 
 
 def passes(policy: str) -> Column:
