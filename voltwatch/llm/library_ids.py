@@ -1,9 +1,10 @@
 """Token ids of whole texts by the tokenizers library, each distinct word encoded once.
 
 Byte-level tokenizers never join a character that is no white space with white
-space after it. A text is therefore cut before white space, and the ids of its parts
-follow each other. Most parts repeat: a worker keeps the ids of those it has seen, in
-two generations, so that its memory stays bounded and frequent parts stay known.
+space after it. A text is therefore cut before each space that follows such a character,
+and the ids of its parts follow each other. Most parts repeat: a worker keeps the ids of
+those it has seen, in two generations, so that its memory stays bounded and frequent parts
+stay known. New parts go to the library's model piece by piece.
 """
 
 from __future__ import annotations
@@ -12,12 +13,16 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from voltwatch.llm.byte_bpe import SPLIT_PATTERN
+
 _SPACE = r"[^\S\x1c-\x1f]"  # white space as the tokenizers' patterns know it
 PARTS = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
-GENERATION = 250_000
+PIECES = regex.compile(SPLIT_PATTERN)
+GENERATION = 700_000
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -32,8 +37,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _SpaceBefore(Exception):
+    """A word ends in white space, so the space after it may belong to a longer run."""
+
+
 class PartIds(dict):
-    """Part of a text -> its ids as little-endian unsigned 32-bit integers."""
+    """Word -> ids of the word with a space before it, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, tokenizer: Tokenizer, generation: int = GENERATION):
         super().__init__()
@@ -41,24 +50,38 @@ class PartIds(dict):
         self.older: dict[str, bytes] = {}
         self.letters = _byte_letters()
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise _SpaceBefore
         if len(self) >= self.generation:
             self.older = dict(self)
             self.clear()
-        found = self.older.get(part)
+        found = self.older.get(word)
         if found is None:
-            found = np.array(self._encode(part), "<u4").tobytes()
-        self[part] = found
+            found = self._encode(" " + word)
+        self[word] = found
         return found
 
-    def _encode(self, part: str) -> list[int]:
-        if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):  # one match of the split pattern
-            return [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        return self.tokenizer.encode(part, add_special_tokens=False).ids
+    def _encode(self, part: str) -> bytes:
+        if not part:
+            return b""
+        if max(part) < "\u0250":  # letters whose classes are the same in every Unicode version
+            pieces = (piece.encode().decode("latin-1").translate(self.letters) for piece in PIECES.findall(part))
+            ids = [token.id for piece in pieces for token in self.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text, without special tokens."""
-        return b"".join(map(self.__getitem__, PARTS.findall(text)))
+        first, *words = text.split(" ")
+        try:
+            if words and first[-1:].isspace():
+                raise _SpaceBefore
+            return self._encode(first) + b"".join(map(self.__getitem__, words))
+        except _SpaceBefore:
+            parts = PARTS.findall(text)
+            return b"".join([self[p[1:]] if p[0] == " " and not p[-1].isspace() else self._encode(p) for p in parts])
 
 
 @lru_cache(maxsize=2)

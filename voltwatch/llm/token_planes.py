@@ -27,7 +27,7 @@ from voltwatch.llm.text_arrays import slices
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-LEVEL = 3
+LEVEL = 1
 SCHEMA = (
     "part int, chunk int, ids_before long, n_ids long, plane_bits int, planes int, "
     "doc_ids array<long>, doc_tokens array<long>, plane_bytes array<int>, payload binary"
@@ -138,4 +138,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             )
 
     documents = chunks.mapInArrow(run, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return documents.join(offsets, "part").select("doc_id", (F.col("start") + F.col("_offset")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("_offset")).alias("start"), "n_tokens", "ids")
