@@ -72,8 +72,8 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string"), 3, 90).count() == 0
 
 
-def test_frequent_prefix_asks_for_more_matches():
-    rare, frequent = np.ones(100, np.int64), np.full(100, 1000)
-    assert choose_matches(rare, 100, 90)[0] > 0
-    matches, length = choose_matches(frequent, 100, 90)
-    assert matches > 1 and length == 10 + matches
+def test_one_frequent_shingle_asks_for_more_matches_and_copies_do_not():
+    alone, copies = np.ones(100, np.int64), np.full(100, 1000)
+    alone[9] = 1000
+    assert choose_matches(alone, 100, 90) == (2, 12)
+    assert choose_matches(copies, 100, 90) == (1, 11)

@@ -64,7 +64,7 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     prefixes = WorkTable.write(texts.mapInArrow(_prefixes(documents, shingle_words, percent, counts), _PREFIX), "shingle prefixes")
     hubs = prefixes.df.groupBy("token").agg(
-        F.count(F.lit(1)).alias("_sets"), F.min_by("entry", F.struct("entry.place", "entry.set_key")).alias("hub")
+        F.count(F.lit(1)).alias("_sets"), F.min(F.struct("entry.place", "entry.set_key", "entry.n", "entry.matches")).alias("hub")
     )
     shared = WorkTable.write(prefixes.df.join(hubs.where("_sets > 1").drop("_sets"), "token"), "shared prefix shingles")
     prefixes.drop()
@@ -121,15 +121,18 @@ _PREFIX = "token long, entry struct<set_key: long, n: int, place: int, matches:
 def choose_matches(counts: np.ndarray, n: int, percent: int) -> tuple[int, int]:
     """How many prefix matches a set asks for, and the prefix length that goes with it.
 
-    ``counts`` are the set's shingle counts in global order. Looking up a prefix costs
-    the sum of its counts; sets that share ``m`` of its shingles use up ``m`` of that sum
-    each, which bounds how many are left to verify.
+    ``counts`` are the set's shingle counts in global order. Looking up a prefix costs the sum of
+    its counts. Sets that share ``m`` of its shingles are about as many as hold the ``m``-th most
+    frequent one: copies and passages share all of theirs, so asking for more only helps against
+    frequent shingles that stand alone.
     """
     at_least = -(-percent * n // 100)
-    sums = np.cumsum(counts[: n - at_least + MOST_MATCHES], dtype=np.float64)
-    options = [(sums[min(n, n - at_least + m) - 1] * (1 + VERIFY_COST / m), m) for m in range(1, min(MOST_MATCHES, at_least) + 1)]
-    matches = min(options)[1]
-    return matches, min(n, n - at_least + matches)
+    costs = []
+    for m in range(1, min(MOST_MATCHES, at_least) + 1):
+        prefix = counts[: n - at_least + m]
+        costs.append((int(prefix.sum()) + VERIFY_COST * int(np.partition(prefix, -m)[-m]), m))
+    matches = min(costs)[1]
+    return matches, n - at_least + matches
 
 
 def _prefixes(documents: DataFrame, words: int, percent: int, counts: np.ndarray):

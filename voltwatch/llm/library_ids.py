@@ -66,8 +66,9 @@ class PartIds(dict):
         if not part:
             return b""
         if max(part) < "\u0250":  # letters whose classes are the same in every Unicode version
-            pieces = (piece.encode().decode("latin-1").translate(self.letters) for piece in PIECES.findall(part))
-            ids = [token.id for piece in pieces for token in self.model.tokenize(piece)]
+            pieces = (part,) if part[0] == " " and part[1:].isalpha() else PIECES.findall(part)
+            spelt = (piece.encode().decode("latin-1").translate(self.letters) for piece in pieces)
+            ids = [token.id for piece in spelt for token in self.model.tokenize(piece)]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
