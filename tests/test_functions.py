@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from hypothesis import given, settings
@@ -20,7 +21,7 @@ from voltwatch.functions import (
     trim_ws,
     whole_number,
 )
-from voltwatch.functions.text import FOLD_RANGES, fold_python
+from voltwatch.functions.text import fold_python
 from voltwatch.sinks.delimited import plain_decimal
 
 
@@ -39,14 +40,12 @@ def test_fold_cases(spark):
     assert got == ["SAO  JOAO", "NO", "STRASSE", None, "COMOBA", "CAFE", "ABC"]
 
 
-def test_fold_agrees_with_unicodedata_on_its_ranges(spark):
-    chars = [chr(cp) for lo, hi in FOLD_RANGES for cp in range(lo, hi + 1)]
-    texts = [f"a{c}b" for c in chars]
+def test_fold_agrees_with_unicodedata_on_every_character(spark):
+    chars = [chr(cp) for cp in range(sys.maxunicode + 1) if not 0xD800 <= cp < 0xE000]
+    texts = ["a" + "|".join(chars[i : i + 64]) + "b" for i in range(0, len(chars), 64)]
     got = _one(spark, fold_text, texts)
-    exact = [fold_python(t) for t in texts]
-    mismatched = [(t, g, e) for t, g, e in zip(texts, got, exact) if g != e]
-    # Java and Python upper-case a handful of letters differently; the rest must agree.
-    assert len(mismatched) <= 10, mismatched[:10]
+    mismatched = [(x, y) for t, g in zip(texts, got) for x, y in zip(g.split("|"), fold_python(t).split("|")) if x != y]
+    assert not mismatched, (len(mismatched), mismatched[:20])
 
 
 def test_exact_fold_udf_matches_rule(spark):

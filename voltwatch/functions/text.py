@@ -7,7 +7,7 @@ the folding table.
 
 from __future__ import annotations
 
-import re
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -28,48 +28,21 @@ WHITE_SPACE_CLASS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u2
 
 _RUN_PATTERN = f"{WHITE_SPACE_CLASS}+"
 
-# Code point ranges whose compatibility decomposition (NFKD) keeps some ASCII:
-# Latin-1 Supplement to Spacing Modifiers, Phonetic Extensions, Latin Extended
-# Additional, General Punctuation to Number Forms, Enclosed Alphanumerics,
-# the ideographic space, Latin ligatures and Fullwidth ASCII.
-FOLD_RANGES = (
-    (0x00A0, 0x02FF),
-    (0x1D00, 0x1DBF),
-    (0x1E00, 0x1EFF),
-    (0x2000, 0x218F),
-    (0x2460, 0x24FF),
-    (0x3000, 0x3000),
-    (0xFB00, 0xFB06),
-    (0xFF01, 0xFF5E),
-)
-
-
 def _ascii_part(text: str) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
 
 
 @lru_cache(maxsize=1)
-def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """Translation tables derived from ``unicodedata`` for the ranges above.
+def fold_tables() -> tuple[str, str, dict[str, str]]:
+    """What the compatibility decomposition (NFKD) keeps of every character that has an ASCII part.
 
-    Returns (matching, replacement, multi): ``translate`` maps each character
-    of ``matching`` to the character at the same place in ``replacement``;
-    characters past the end of ``replacement`` are deleted. ``multi`` holds
-    the characters that decompose to more than one ASCII character.
+    Returns (matching, replacement, longer): ``translate`` maps each character of ``matching``
+    to the one at the same place in ``replacement``; ``longer`` maps the characters that
+    decompose to several ASCII characters. All other characters beyond ASCII vanish.
     """
-    single_src, single_dst, dropped, multi = [], [], [], []
-    for lo, hi in FOLD_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            folded = _ascii_part(ch)
-            if len(folded) == 1:
-                single_src.append(ch)
-                single_dst.append(folded)
-            elif len(folded) > 1:
-                multi.append((ch, folded))
-            else:
-                dropped.append(ch)
-    return "".join(single_src + dropped), "".join(single_dst), tuple(multi)
+    found = {chr(cp): _ascii_part(chr(cp)) for cp in range(0x80, sys.maxunicode + 1) if not 0xD800 <= cp < 0xE000}
+    single = {ch: folded for ch, folded in found.items() if len(folded) == 1}
+    return "".join(single), "".join(single.values()), {ch: folded for ch, folded in found.items() if len(folded) > 1}
 
 
 def trim_ws(col: Column | str) -> Column:
@@ -95,18 +68,14 @@ def fold_text(col: Column | str) -> Column:
     compatibility decomposition, drop every non-ASCII character, and upper-case
     and trim again so that the result is idempotent ('nº' gives 'NO'). Inner
     spaces stay as they are. Null stays null. ASCII input skips the table.
-    Characters outside ``FOLD_RANGES`` are dropped; ``fold_text_exact`` treats
-    every code point.
     """
     c = F.col(col) if isinstance(col, str) else col
     up = F.upper(trim_ws(c))
-    matching, replacement, multi = fold_tables()
-    multi = [(ch, rep) for ch, rep in multi if ch.upper() == ch]
-    expanded = up
-    for ch, rep in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(rep))
-    has_multi = up.rlike("[" + "".join(re.escape(ch) for ch, _ in multi) + "]")
-    expanded = F.when(has_multi, expanded).otherwise(up)
+    matching, replacement, longer = fold_tables()
+    spelt = F.create_map(*[F.lit(x) for pair in longer.items() for x in pair])
+    chars = F.regexp_extract_all(up, F.lit("(?s)."), F.lit(0))
+    expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(spelt, ch), ch)), "")
+    expanded = F.when(up.rlike("[" + "".join(longer) + "]"), expanded).otherwise(up)
     ascii_only = F.regexp_replace(F.translate(expanded, matching, replacement), "[^\\x00-\\x7F]", "")
     return F.when(up.rlike("^[\\x00-\\x7F]*$"), up).otherwise(trim_ws(F.upper(ascii_only)))
 

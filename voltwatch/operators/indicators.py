@@ -252,7 +252,8 @@ def correction_history(clean: DataFrame) -> DataFrame:
 
 def delivery_lateness(clean: DataFrame, late_days: int = 90) -> DataFrame:
     """Days between the end of the reported month and delivery, per distributor."""
-    month_end = F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1)))
+    known = F.col("year").between(1, 9999) & F.col("month").between(1, 12)
+    month_end = F.when(known, F.last_day(F.make_date(F.col("year"), F.col("month"), F.lit(1))))
     rows = clean.select(
         "distributor", "set_id", "indicator", "year", "month",
         F.datediff(F.col("generated_on"), month_end).alias("lag_days"),

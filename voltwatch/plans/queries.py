@@ -192,17 +192,27 @@ def detect_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pop.header_candidates(s.sheet_rows, s.params).drop("header")
 
 
+def _some(rows: DataFrame, complaint: str) -> DataFrame:
+    """The rows, or an error if there are none."""
+    if rows.isEmpty():
+        raise ValueError(complaint)
+    return rows
+
+
 def choose_population_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks offered and the one chosen."""
-    return pop.workbook_choice(_study(spark, data_dir).sheet_rows)
+    return _some(pop.workbook_choice(_study(spark, data_dir).sheet_rows), "no population workbook is offered")
 
 
 def choose_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook, the chosen sheet and header row."""
     s = _study(spark, data_dir)
-    return pop.sheet_choice(pop.header_candidates(s.sheet_rows, s.params)).select(
+    found = pop.sheet_choice(pop.header_candidates(s.sheet_rows, s.params)).select(
         "workbook", "sheet_idx", "sheet_name", "header_row_idx", "codes_below", "rejected_before"
     )
+    chosen = pop.workbook_choice(s.sheet_rows).filter("chosen")
+    _some(found.join(chosen, "workbook", "left_semi"), "the chosen population workbook has no municipality sheet")
+    return found
 
 
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +257,7 @@ def census_state_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station files offered, with their sizes in lines."""
-    return sf.file_inventory(_study(spark, data_dir).station_lines)
+    return _some(sf.file_inventory(_study(spark, data_dir).station_lines), "no station file is offered")
 
 
 def station_preamble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,12 +489,23 @@ def state_indicator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def draw_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Draw every row with the same chance, by a hash of its values, its copy number and the seed.
+
+    The same rows are drawn however they are dealt over files and tasks. Equal rows are counted
+    first and then drawn one by one.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    chance = lambda k: F.pmod(F.xxhash64(F.lit(seed), k, *rows.columns), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    return counted.select(*rows.columns, F.explode(F.filter(F.sequence(F.lit(1), "_copies"), chance)).alias("_copy")).drop("_copy")
+
+
 def stratified_indicator_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible Bernoulli sample of clean indicator-municipality rows with a state."""
     s = _study(spark, data_dir)
     rows = en.join_crosswalk(s.indicators, s.crosswalk_dim).filter(F.col("state").isNotNull())
     rows = rows.select("set_id", "indicator", "year", "month", "value", "municipality_code", "municipality_name", "state")
-    return rows.filter(F.rand(seed) < fraction)
+    return draw_sample(rows, fraction, seed)
 
 
 

@@ -61,23 +61,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan of few splits over all cores before per-row parsing.
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a stream, whether it is one file or a folder of part files.
 
-    A table stored as one file with few row groups scans in one or two tasks;
-    the text parsing that follows is the costly part, so such a scan is
-    redistributed round-robin. A large table already scans in at least as many
-    tasks as there are cores and is left as it is.
+    Written as a pattern that matches only itself: Spark takes a plain stream path for a folder.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` with its fixed schema."""
-    return spread_small_scan(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
