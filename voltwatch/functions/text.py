@@ -72,7 +72,7 @@ def fold_text(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     up = F.upper(trim_ws(c))
     matching, replacement, longer = fold_tables()
-    spelt = F.create_map(*[F.lit(x) for pair in longer.items() for x in pair])
+    spelt = F.str_to_map(F.lit("\x02".join(f"{ch}\x01{text}" for ch, text in longer.items())), F.lit("\x02"), F.lit("\x01"))
     chars = F.regexp_extract_all(up, F.lit("(?s)."), F.lit(0))
     expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(spelt, ch), ch)), "")
     expanded = F.when(up.rlike("[" + "".join(longer) + "]"), expanded).otherwise(up)
