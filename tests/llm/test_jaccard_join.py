@@ -72,6 +72,13 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string"), 3, 90).count() == 0
 
 
+def test_texts_without_an_id_link_to_near_ones(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (None, " ".join(words)), (5, " ".join([*words, "end"])), (6, " ".join([*words, "end", "more"]))]
+    got = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert [r.component_id for r in got] == [5] * 4
+
+
 def test_one_frequent_shingle_asks_for_more_matches_and_copies_do_not():
     alone, copies = np.ones(100, np.int64), np.full(100, 1000)
     alone[9] = 1000

@@ -10,6 +10,10 @@ to look up against fewer candidates to verify. A pair is verified when it shares
 many prefix shingles as the less demanding of its two sets asks for, and when the
 positions of those still leave room for the overlap it needs. No linked pair is lost.
 
+Every set also has a parity sketch: whether it holds an odd number of shingles in each of
+``SKETCH_CELLS`` cells. Two sketches never differ in more cells than their sets do in
+shingles, so most candidates are ruled out for certain before whole sets are sent anywhere.
+
 Large groups of copies never become all their pairs:
 
 * equal sets are one node from the start;
@@ -40,13 +44,20 @@ MOST_MATCHES = 4
 # Cost of verifying a pair, in look-ups of a posting.
 VERIFY_COST = 40
 FILTER_BITS = 26
-_KEYS = "doc_id long, n_shingles long, set_key long"
+SKETCH_CELLS = 1024
+_KEYS = "doc_id long, n_shingles long, set_key long, parity array<long>"
 
 
 def _set_key(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """Whether each cell holds an odd number of a set's shingles, as bits of 64-bit integers."""
+    cells = (own >> np.uint64(40)).astype(np.int64) % SKETCH_CELLS
+    return np.packbits(np.bincount(cells, minlength=SKETCH_CELLS).astype(np.uint8) & 1).view(np.int64)
+
+
 def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80, sketch_bits: int = 20) -> DataFrame:
     """Each document's group under links of at least ``percent`` Jaccard similarity.
 
@@ -58,9 +69,10 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     first = WorkTable.write(texts.mapInArrow(_measure(shingle_words, 1 << sketch_bits), f"{_KEYS}, {array_sums.SCHEMA}"), "shingle sets")
-    sizes = first.df.where("block is null").select("doc_id", "n_shingles", "set_key")
+    sizes = first.df.where("block is null").select("doc_id", "n_shingles", "set_key", "parity")
     counts = array_sums.summed(first.df.where("block is not null"), 1 << sketch_bits, np.uint32)
-    nodes = WorkTable.write(sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "distinct sets")
+    one_each = sizes.where("n_shingles > 0").groupBy("set_key")
+    nodes = WorkTable.write(one_each.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")), "distinct sets")
 
     prefixes = WorkTable.write(texts.mapInArrow(_prefixes(documents, shingle_words, percent, counts), _PREFIX), "shingle prefixes")
     hubs = prefixes.df.groupBy("token").agg(
@@ -78,18 +90,19 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
         .agg(F.max_by("b", F.struct("_matches", "b")).alias("b"))
     )
     tried = WorkTable.write(to_hub, "hub candidates")
-    linked = WorkTable.write(verify(tried.df), "hub links")
+    linked = verify(tried.df)
     parts = WorkTable.write(connected_components(linked.df, "a", "b"), "hub groups")
 
     rest = WorkTable.write(_across(shared.df.drop("hub"), parts.df, percent).join(tried.df, ["a", "b"], "left_anti"), "candidates")
     shared.drop()
-    links = linked.df.union(verify(rest.df))
+    links = linked.df.union(verify(rest.df).df)
     groups = WorkTable.write(connected_components(links, "a", "b"), "similar groups")
     return _labelled(sizes, groups.df)
 
 
 def _measure(words: int, cells: int):
-    """Size and key of every shingle set, and how many texts hold each shingle."""
+    """Size, key and sketch of every shingle set, and how many texts hold each shingle."""
+    names = ["doc_id", "n_shingles", "set_key", "parity", "block", "cells"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(cells, np.uint32)
@@ -103,14 +116,15 @@ def _measure(words: int, cells: int):
                     part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     pa.nulls(len(sets), pa.int32()),
                     pa.nulls(len(sets), pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "block", "cells"],
+                names,
             )
         for block in array_sums.to_blocks(seen):
             nothing = pa.nulls(block.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, *block.columns], ["doc_id", "n_shingles", "set_key", "block", "cells"])
+            yield pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.nulls(block.num_rows, pa.list_(pa.int64())), *block.columns], names)
 
     return run
 
@@ -212,20 +226,32 @@ class _Verifier:
     def __init__(self, texts: DataFrame, nodes: DataFrame, words: int, percent: int):
         self.texts, self.nodes, self.words, self.percent = texts, nodes, words, percent
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
-        keys = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-        wanted = WorkTable.write(self.nodes.join(keys, "set_key"), "sets to verify")
-        sets = wanted.df.join(self._sets(wanted.df), ["doc_id", "set_key"]).select("set_key", "shingles")
-        sets = WorkTable.write(sets, "sets to verify").df
-        a = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
-        b = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
+    def __call__(self, pairs: DataFrame) -> WorkTable:
+        near = WorkTable.write(self._not_ruled_out(pairs), "pairs to verify")
+        keys = near.df.select(F.col("a").alias("set_key")).union(near.df.select("b")).distinct()
+        wanted = WorkTable.write(self.nodes.select("set_key", "doc_id").join(keys, "set_key"), "sets to verify")
+        found = self._sets(wanted.df).join(wanted.df.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"])
+        sets = WorkTable.write(found, "shingles to verify")
+        a = sets.df.select(F.col("set_key").alias("a"), F.col("shingles").alias("_a"))
+        b = sets.df.select(F.col("set_key").alias("b"), F.col("shingles").alias("_b"))
         common = F.size(F.array_intersect("_a", "_b"))
         enough = common * (100 + self.percent) >= self.percent * (F.size("_a") + F.size("_b"))
-        return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
+        links = WorkTable.write(near.df.join(a, "a").join(b, "b").where(enough).select("a", "b"), "links")
+        for table in (near, wanted, sets):
+            table.drop()
+        return links
+
+    def _not_ruled_out(self, pairs: DataFrame) -> DataFrame:
+        """Pairs whose sketches differ in no more cells than linked sets of their sizes may differ in shingles."""
+        a = self.nodes.select(F.col("set_key").alias("a"), F.struct("n", "parity").alias("x"))
+        b = self.nodes.select(F.col("set_key").alias("b"), F.struct("n", "parity").alias("y"))
+        odd = F.zip_with("x.parity", "y.parity", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+        differ = F.aggregate(odd, F.lit(0), lambda total, n: total + n)
+        return pairs.join(a, "a").join(b, "b").where(differ <= F.col("x.n") + F.col("y.n") - 2 * _overlap("x", "y", self.percent)).select("a", "b")
 
     def _sets(self, wanted: DataFrame) -> DataFrame:
         """Shingle sets of the wanted documents, and of a few others that a fixed-size filter lets through."""
-        place = F.pmod("doc_id", F.lit(1 << FILTER_BITS)) + 1
+        place = F.pmod(F.coalesce("doc_id", F.lit(-1)), F.lit(1 << FILTER_BITS)) + 1
         bits = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
         rows = wanted.select(place.alias("_at")).groupBy(F.bitmap_bucket_number("_at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("bits"))
         for row in rows.collect():
