@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from voltwatch.operators.analysis import municipality_points
 from voltwatch.operators.graph import overlapping_components
 from voltwatch.operators.stats import dense_rank_desc, linear_fit, top_k_per_group
 
@@ -67,3 +68,13 @@ def test_components_match_union_find(spark):
     expected = {s: min(g) for g in groups.values() for s in g}
     got = {r.set_id: r.component for r in overlapping_components(cw).collect()}
     assert got == expected
+
+
+def test_municipality_mean_counts_each_set_month_once(spark):
+    dec = [("a", 2025, 1, 2.0), ("a", 2025, 1, 2.0), ("a", 2025, 2, 4.0), ("b", 2025, 1, 9.0), ("c", 2025, 1, 7.0)]
+    points = municipality_points(
+        spark.createDataFrame(dec, "set_id string, year int, month int, value double"),
+        spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "1"), ("a", "2"), ("c", None)], "set_id string, municipality_code string"),
+        spark.createDataFrame([("1", 100.0), ("2", 50.0), ("3", 1.0)], "municipality_code string, population double"),
+    )
+    assert sorted((r.municipality_code, r.x, r.y) for r in points.collect()) == [("1", 100.0, 5.0), ("2", 50.0, 3.0)]

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltwatch.session import new_work_dir
+from voltwatch.worktables import WorkTable
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,8 @@ CROSSWALK_BROADCAST_ROWS = 2_000_000
 POPULATION_BROADCAST_ROWS = 1_000_000
 WEATHER_BROADCAST_ROWS = 1_000_000
 STATION_FILES_BROADCAST_ROWS = 2_000_000
+# And its largest size as written; in memory a table takes several times as much.
+BROADCAST_BYTES = 64 << 20
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
@@ -40,24 +42,22 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     recomputes nothing upstream. Unlike an RDD checkpoint, the rows are
     computed by a single job.
     """
-    path = new_work_dir(df.sparkSession, f"materialized/{label.replace(' ', '-')}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return WorkTable.write(df, label).df
 
 
 def checked_broadcast(df: DataFrame, max_rows: int, label: str = "dimension") -> DataFrame:
-    """Materialise ``df`` and broadcast it only if it has at most ``max_rows`` rows.
+    """Materialise ``df`` and broadcast it only if it is small.
 
-    The rows are written once to the shared checkpoint folder, so the count
+    It may have ``max_rows`` rows and ``BROADCAST_BYTES`` bytes at most. The rows are written once to the shared checkpoint folder, so the count
     and the later join read the same rows; the count of a written Parquet
     table comes from file footers.
     """
-    table = materialize(df, label)
-    n = table.count()
-    if n <= max_rows:
-        return F.broadcast(table)
-    log.warning("%s has %d rows, above the broadcast limit of %d; joining by shuffle", label, n, max_rows)
-    return table
+    table = WorkTable.write(df, label)
+    n, size = table.df.count(), table.written_bytes()
+    if n <= max_rows and size <= BROADCAST_BYTES:
+        return F.broadcast(table.df)
+    log.warning("%s has %d rows in %d bytes, too many to broadcast; joining by shuffle", label, n, size)
+    return table.df
 
 
 def _left_join(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:

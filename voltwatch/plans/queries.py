@@ -7,6 +7,8 @@ except the one-row population choice and broadcast size checks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ from voltwatch.operators import indicators as ind
 from voltwatch.operators import population as pop
 from voltwatch.operators import quality as qa
 from voltwatch.operators import weather as wx
+from voltwatch.plans import pipeline
 from voltwatch.plans.study import Study
+from voltwatch.session import new_work_dir
 from voltwatch.sources import station_files as sf
 
+log = logging.getLogger(__name__)
 
 def _study(spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PARAMS) -> Study:
     return Study(spark, data_dir, params)
@@ -31,8 +36,11 @@ def _study(spark: SparkSession, data_dir: str, params: StudyParams = DEFAULT_PAR
 # ---------------------------------------------------------------- indicators
 
 def load_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Target-year rows of the studied indicators, trimmed and typed."""
-    return _study(spark, data_dir).indicators
+    """Target-year rows of the studied indicators, trimmed and typed; logs rows read and kept."""
+    s = _study(spark, data_dir)
+    rows = en.materialize(s.indicators, "indicator rows")
+    log.info("indicators: %d rows read, %d kept", s.raw_indicators.count(), rows.count())
+    return rows
 
 
 def parse_br_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +161,10 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- crosswalk
 
 def load_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crosswalk rows, trimmed."""
-    return _study(spark, data_dir).crosswalk
+    """Crosswalk rows, trimmed; logs the number of sets and of those in several municipalities."""
+    crosswalk = _study(spark, data_dir).crosswalk
+    log.info("crosswalk: %s", cw.crosswalk_profile(crosswalk).first().asDict())
+    return crosswalk
 
 
 def crosswalk_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +226,10 @@ def choose_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code, census name and population per municipality."""
-    return _study(spark, data_dir).population
+    """Code, census name and population per municipality; logs the chosen sheet and what was rejected."""
+    s = _study(spark, data_dir)
+    log.info("population: %s", pop.load_audit(s.sheet_rows, s.params).first())
+    return s.population
 
 
 def municipality_code_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,8 +291,11 @@ def rejected_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly rows of every usable station file."""
-    return _study(spark, data_dir).station_hours.select(*sf.HOURLY_COLUMNS)
+    """Hourly rows of every usable station file; logs how many files were skipped, by reason."""
+    s = _study(spark, data_dir)
+    skipped = sf.rejected_files(s.station_lines, s.params).groupBy("reason").count()
+    log.info("station files skipped or used in part: %s", {r["reason"]: r["count"] for r in skipped.collect()})
+    return s.station_hours.select(*sf.HOURLY_COLUMNS)
 
 
 def parse_station_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +320,11 @@ def station_month_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_month_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State-months of the target year."""
-    return _study(spark, data_dir).state_months
+    """State-months of the target year; logs the files offered, states and rows."""
+    s = _study(spark, data_dir)
+    states = en.materialize(s.state_months, "state-month weather")
+    log.info("weather: %s", wx.weather_profile(s.station_lines.select("file_name").distinct(), states))
+    return states
 
 
 def state_month_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,8 +390,9 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-column enriched table."""
-    return _study(spark, data_dir).enriched
+    """The 15-column enriched table of a full run, which also writes the export and logs its counts."""
+    paths = pipeline.InputPaths.in_folder(data_dir)
+    return pipeline.run_enrichment(spark, paths, new_work_dir(spark, "export"), single_file=False).enriched
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

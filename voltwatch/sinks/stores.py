@@ -37,10 +37,17 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def _write_pointer(spark: SparkSession, root: str, version: str) -> None:
-    fs, p = _hadoop_path(spark, f"{root.rstrip('/')}/{POINTER}")
-    out = fs.create(p, True)
+    """Write the pointer beside the old one and rename it over that, so that a reader always finds one."""
+    fs, new = _hadoop_path(spark, f"{root.rstrip('/')}/{POINTER}-{version}")
+    out = fs.create(new, True)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(new, hadoop.Path(f"{root.rstrip('/')}/{POINTER}"), how)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

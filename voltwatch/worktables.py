@@ -38,5 +38,10 @@ class WorkTable:
         hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
         return WorkTable(spark.read.schema(df.schema).parquet(path), path)
 
+    def written_bytes(self) -> int:
+        """Size of the table's files."""
+        hadoop_path = self.df.sparkSession._jvm.org.apache.hadoop.fs.Path(self.path)
+        return hadoop_path.getFileSystem(self.df.sparkSession._jsc.hadoopConfiguration()).getContentSummary(hadoop_path).getLength()
+
     def drop(self) -> None:
         delete_folder_of_run(self.df.sparkSession, self.path)
