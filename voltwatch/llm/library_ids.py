@@ -4,7 +4,7 @@ Byte-level tokenizers never join a character that is no white space with white
 space after it. A text is therefore cut before each space that follows such a character,
 and the ids of its parts follow each other. Most parts repeat: a worker keeps the ids of
 those it has seen, in two generations, so that its memory stays bounded and frequent parts
-stay known. New parts go to the library's model piece by piece.
+stay known. New parts go to the library's model piece by piece, unless a piece is known.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ class PartIds(dict):
         self.tokenizer, self.model, self.generation = tokenizer, tokenizer.model, generation
         self.older: dict[str, bytes] = {}
         self.letters = _byte_letters()
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+        self.inner_piece = lru_cache(1 << 15)(self._piece)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[-1].isspace():
@@ -62,16 +64,19 @@ class PartIds(dict):
         self[word] = found
         return found
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of one piece of the split pattern."""
+        return b"".join([self.bytes_of[token.id] for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])
+
     def _encode(self, part: str) -> bytes:
         if not part:
             return b""
-        if max(part) < "\u0250":  # letters whose classes are the same in every Unicode version
-            pieces = (part,) if part[0] == " " and part[1:].isalpha() else PIECES.findall(part)
-            spelt = (piece.encode().decode("latin-1").translate(self.letters) for piece in pieces)
-            ids = [token.id for piece in spelt for token in self.model.tokenize(piece)]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        if max(part) >= "\u0250":  # the classes of later letters depend on the Unicode version
+            return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        if part[0] == " " and part[1:].isalpha() or len(pieces := PIECES.findall(part)) == 1:
+            return self._piece(part)
+        # The word in "word," may be known already.
+        return b"".join([(self.get(p[1:]) or self._piece(p)) if p[0] == " " else self.inner_piece(p) for p in pieces])
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text, without special tokens."""
