@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 
 from voltwatch.llm.library_ids import part_ids, read_tokenizer
 from voltwatch.llm.text_arrays import slices
+from voltwatch.operators.enrich import checked_broadcast
 
 SEQUENCE = 2048
 # Lengths are rounded up to a multiple of this many tokens for the histogram.
 GRAIN = 16
+# A broadcast table has one row per task and size class; beyond this the pieces are shuffled to it.
+BROADCAST_ROWS = 2_000_000
 PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, size int, part int, place long"
 
 
@@ -165,7 +168,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, grain: int = GRAIN) -> Dat
         first += pattern.copies
     plan = spark.createDataFrame(ranges, "size int, _from long, _to long, _each int, _first long, _slot int")  # bounded by the number of size classes
 
-    ranked = pieces.join(before, ["size", "part"]).withColumn("_rank", F.col("place") + F.col("_before"))
+    ranked = pieces.join(checked_broadcast(before, BROADCAST_ROWS, "pieces of earlier tasks"), ["size", "part"]).withColumn("_rank", F.col("place") + F.col("_before"))
     placed = ranked.join(F.broadcast(plan), (ranked["size"] == plan["size"]) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to"))).drop(plan["size"])
     at = F.col("_rank") - F.col("_from")
     placed = placed.withColumn("sequence_id", F.col("_first") + F.expr("(_rank - _from) div _each")).withColumn("_slot", F.col("_slot") + at % F.col("_each"))
