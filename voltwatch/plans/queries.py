@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from voltwatch.config import DEFAULT_PARAMS, WEIGHTED_INDICATORS, StudyParams
 from voltwatch.functions import fold_text, parse_slash_date, parse_weather_number
 from voltwatch.operators import analysis as an
+from voltwatch.operators import companies as co
 from voltwatch.operators import crosswalk as cw
 from voltwatch.operators import current as cu
 from voltwatch.operators import enrich as en
+from voltwatch.operators import forecast as fo
 from voltwatch.operators import indicators as ind
+from voltwatch.operators import local_weather as lw
+from voltwatch.operators import municipal as mu
 from voltwatch.operators import population as pop
 from voltwatch.operators import quality as qa
 from voltwatch.operators import weather as wx
@@ -541,3 +545,44 @@ def fec_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     s = _study(spark, data_dir)
     return fit_and_score(spark, model_points(_tuples(s, "FEC").drop("indicator"), s.weather_dim))
+
+
+# ------------------------------------------------------ municipalities and companies
+
+def station_distance_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly weather of every municipality from its three nearest stations."""
+    return _study(spark, data_dir).distance_weather
+
+
+def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every storm that a weather station recorded, from its first to its last rainy hour."""
+    return lw.storm_episodes(_study(spark, data_dir).station_hours)
+
+
+def municipality_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's map table: interruptions, population and local weather by municipality and month."""
+    s = _study(spark, data_dir)
+    return mu.month_profile(cu.wide_by_set(s.current, s.params.year), s.crosswalk, s.population, s.distance_weather, s.params.year)
+
+
+def outage_drivers_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the difference between sets local rain and population explain together."""
+    s = _study(spark, data_dir)
+    return mu.fit_drivers(mu.driver_points(s.current, s.crosswalk, s.population, s.distance_weather, s.params.year))
+
+
+def distributor_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributors by tax id, whatever their name was at the time."""
+    return co.distributor_registry(_study(spark, data_dir).raw_indicators)
+
+
+def dec_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets whose yearly duration or frequency exceeds the regulator's limit, ranked by excess."""
+    s = _study(spark, data_dir)
+    return co.limit_violations(cu.annual_by_set(s.current), co.limits_in_force(s.limits))
+
+
+def set_dec_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's monthly interruption duration in the target year, forecast from the years before."""
+    s = _study(spark, data_dir)
+    return fo.monthly_forecast(s.current, s.params.year)

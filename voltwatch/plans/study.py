@@ -15,10 +15,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltwatch.config import DEFAULT_PARAMS, StudyParams
+from voltwatch.config import DEFAULT_PARAMS, STATION_SENTINEL, StudyParams
 from voltwatch.operators import crosswalk as cw
 from voltwatch.operators import enrich as en
 from voltwatch.operators import indicators as ind
+from voltwatch.operators import local_weather as lw
 from voltwatch.operators import population as pop
 from voltwatch.operators import weather as wx
 from voltwatch.sources import station_files as sf
@@ -54,6 +55,14 @@ class Study:
     def indicator_codes(self) -> DataFrame:
         return tables.read_indicator_codes(self.spark, self.data_dir)
 
+    @cached_property
+    def limits(self) -> DataFrame:
+        return tables.read_limits(self.spark, self.data_dir)
+
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        return tables.read_coordinates(self.spark, self.data_dir)
+
     # indicators
     @cached_property
     def indicators(self) -> DataFrame:
@@ -115,6 +124,15 @@ class Study:
     def state_months(self) -> DataFrame:
         return wx.state_months(self.station_months)
 
+    @cached_property
+    def distance_weather(self) -> DataFrame:
+        """Monthly weather of each municipality's nearest stations, written once."""
+        hours = sf.station_hours(self.station_lines, self.params, self.usable_station_files, sentinels=(STATION_SENTINEL,))
+        months = wx.station_months(hours, self.params, empty_as_null=True).where("rain_total_mm is not null")
+        stations = lw.station_positions(sf.preamble_entries(self.station_lines, self.params))
+        places = lw.positioned(self.coordinates, "latitude", "longitude")
+        return en.materialize(lw.weather_by_distance(lw.nearest_stations(places, stations, months)), "weather by distance")
+
     # enrichment
     @cached_property
     def weather_dim(self) -> DataFrame:

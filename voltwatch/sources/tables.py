@@ -48,12 +48,18 @@ INDICATOR_CODES_SCHEMA = T.StructType(
     [T.StructField(n, S) for n in ("code", "description", "unit")]
 )
 
+LIMITS_SCHEMA = T.StructType([T.StructField(n, S) for n in ("generated_on", "set_id", "indicator", "year_text", "limit_text")])
+
+COORDINATES_SCHEMA = T.StructType([T.StructField(n, S) for n in ("municipality_code", "latitude", "longitude")])
+
 SCHEMAS = {
     "continuity_indicators": INDICATORS_SCHEMA,
     "set_municipality": CROSSWALK_SCHEMA,
     "station_lines": STATION_LINES_SCHEMA,
     "census_sheet_rows": SHEET_ROWS_SCHEMA,
     "indicator_codes": INDICATOR_CODES_SCHEMA,
+    "continuity_limits": LIMITS_SCHEMA,
+    "municipality_coordinates": COORDINATES_SCHEMA,
 }
 
 
@@ -92,3 +98,11 @@ def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_indicator_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "indicator_codes")
+
+
+def read_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "continuity_limits")
+
+
+def read_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "municipality_coordinates")
