@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RUN = 8
+ALL_RUNS_BELOW = 2 * RUN - 2
 # A longer word counts as several, so that scripts without spaces have words too.
 WORD = r"[^\x20\x09-\x0D]{1,16}"
 QUANTILES = 64
@@ -23,7 +24,8 @@ def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
     """Add the text's distinct anchors, 32-bit hashes in text order, as column ``anchors``.
 
     A text of fewer than ``RUN`` words has one anchor for the whole of it, a null text or one
-    without words has none.
+    without words has none. A text of fewer than ``ALL_RUNS_BELOW`` words can be too short for a
+    chosen run, so all its runs are anchors.
     """
     found = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
     hashed = rows.withColumn("_words", F.transform(found, lambda w: F.hash(w)))
@@ -35,7 +37,7 @@ def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
     def anchor(first: Column, i: Column) -> Column:
         own = [first, *[F.get(pair, i + k) for k in range(1, inner)]]
         least = F.least(*own)
-        return F.when((least == own[0]) | (least == own[-1]), F.hash(*own[::2]))
+        return F.when((F.size(word) < ALL_RUNS_BELOW) | (least == own[0]) | (least == own[-1]), F.hash(*own[::2]))
 
     runs = F.array_compact(F.transform(F.slice(pair, 1, F.greatest(F.size(pair) - inner, F.lit(0))), anchor))
     chosen = F.when(F.size(word) >= RUN, F.array_distinct(runs)).when(F.size(word) > 0, F.array(F.hash(word))).otherwise(F.array().cast("array<int>"))
