@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 RUN = 8
 ALL_RUNS_BELOW = 2 * RUN - 2
-# A longer word counts as several, so that scripts without spaces have words too.
-WORD = r"[^\x20\x09-\x0D]{1,16}"
+# Blocks of scripts that put no spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer, Tai, Balinese,
+# Javanese, Chinese, Japanese, Yi, Tangut and Nushu.
+UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF\u1950-\u19FF\u1A20-\u1AAF\u1B00-\u1B7F\u2E80-\u2FDF\u3005-\u3007\u3021-\u312F\u3190-\u31FF"
+    r"\u3400-\uA4CF\uA980-\uA9FF\uAA60-\uAADF\uF900-\uFAFF\uFF66-\uFF9F\x{16FE0}-\x{18DFF}\x{1AFF0}-\x{1B2FF}\x{20000}-\x{3FFFF}"
+)
+# Each character of those scripts is a word, so that words do not depend on how far the last space is.
+# Any other word of more than 16 characters counts as several. The first range only saves time for common letters.
+WORD = rf"[!-\u0DFF[^\x20\x09-\x0D{UNSPACED}]]{{1,16}}|[{UNSPACED}]"
 QUANTILES = 64
 BUCKET_ROWS = 2000
 
