@@ -22,7 +22,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
-KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+#: White space in a key block, plain or escaped as in JSON strings, and the backslashes of other escapes (``\/``).
+KEY_BREAKS = re.compile(r"\\+(?:[nrt]|u000[9adAD])|[\s\\]+")
 KEY_BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}={0,2}")
 KEY_HEX = re.compile(r"[0-9a-fA-F]{64,}")
 
@@ -101,7 +103,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
     keys = []
     if "PRIVATE KEY" in text:
-        keys = [m.span() for m in KEY_BLOCK.finditer(text) if is_private_key(_base64("".join(m[2].split())))]
+        keys = [m.span() for m in KEY_BLOCK.finditer(text) if is_private_key(_base64(KEY_BREAKS.sub("", m[2])))]
     for m in KEY_BASE64.finditer(text):
         if not any(a <= m.start() < b for a, b in keys) and is_private_key(_base64(m[0])):
             keys.append(m.span())
