@@ -7,7 +7,7 @@ left, which are then encoded and packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltwatch.llm import cutting_stock, jaccard_join, quality_model, queries, rule_ledger, secret_scan
@@ -28,11 +28,21 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return quality_model.score(docs, queries.learned_quality(spark, sf_dir)).where(F.col("score") >= REJECT_BELOW).select(docs.columns)
 
 
+def _row_key() -> Column:
+    """A number of its own for every row, with low bits that differ between partitions too."""
+    return F.monotonically_increasing_id() + F.pmod(F.spark_partition_id().cast("long") * 41_473_933, F.lit(1 << jaccard_join.FILTER_BITS))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles: the smallest id."""
-    groups = jaccard_join.similar_groups(docs, shingle_words=5, percent=80)
-    extra = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group that shares 80 % of its five-word shingles: that with the smallest id.
+
+    Ids may be null or stand on several rows; rows are told apart by a key of their own.
+    """
+    rows = WorkTable.write(docs.withColumn("_row", _row_key()), "keyed documents", "zstd").df
+    groups = jaccard_join.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    placed = rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_first"))
+    return rows.join(first.select("_first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
