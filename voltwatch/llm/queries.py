@@ -60,9 +60,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 256 shards by its id, with its size for load checks."""
-    rows = _documents(spark, data_dir).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"))
-    return shard_table.assign(rows, F.col("doc_id"), [f"shard-{i:03d}" for i in range(256)])
+    """Write every document to one of 256 shards by its id, and list from the files where each is, with its size."""
+    placed = shard_table.assign(_documents(spark, data_dir), F.col("doc_id"), [f"shard-{i:03d}" for i in range(256)])
+    path = new_work_dir(spark, "shards")
+    shard_table.write_shards(placed, path)
+    return shard_table.read_shards(spark, path, placed.schema).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "slot", "shard")
 
 
 def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

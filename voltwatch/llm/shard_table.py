@@ -13,6 +13,7 @@ import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLOTS = 65_537
 
@@ -57,3 +58,8 @@ def write_shards(assigned: DataFrame, path: str, files_per_shard: int = 1) -> No
     """Write one folder per shard, each with up to ``files_per_shard`` files of similar size."""
     spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_shard))
     assigned.repartition("shard", spread).write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows that ``write_shards`` has written, with the columns and types of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
