@@ -15,6 +15,7 @@ from voltwatch.llm import (
     byte_bpe,
     cutting_stock,
     jaccard_join,
+    orchard_clusters,
     piece_counts,
     quality_model,
     rule_ledger,
@@ -123,3 +124,11 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, marking those whose labels the model has not seen."""
     scored = quality_model.score(_documents(spark, data_dir), learned_quality(spark, data_dir), ["doc_id"])
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every embedding of 64 components, in steps of 1/64, to one of 16 centroids after three rounds."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    placed, centroids = orchard_clusters.cluster(rows, "vec_id", "embedding", size=64, scale=64, clusters=16, rounds=3)
+    written = F.array(*(F.lit(",".join(map(str, c))) for c in centroids.tolist()))
+    return placed.withColumn("centroid_sha256", F.sha2(F.get(written, F.col("cluster")), 256))
