@@ -43,8 +43,19 @@ def made_up(n: int, seed: int) -> dict[int, list[tuple[str, str]]]:
     return {c: [("system", "x" * 9)] * (c % 3 > 0) + [rng.choice(turns) for _ in range(rng.randrange(6))] for c in rng.sample(range(-(10**6), 10**7), n)}
 
 
+@pytest.fixture()
+def separate_partitions(spark):
+    """The session, without joining small partitions, so that few rows lie in many stretches."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield spark
+    spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize(("n", "seed", "stretch", "fan_in"), [(400, 1, 7, 2), (400, 2, 50_000, 256), (3, 3, 2, 2), (1, 4, 1, 2)])
-def test_all_beginnings(spark, monkeypatch, n, seed, stretch, fan_in):
+def test_all_beginnings(separate_partitions, n, seed, stretch, fan_in):
+    spark = separate_partitions
     conversations = made_up(n, seed)
     items = []
     for conv, turns in conversations.items():
@@ -56,9 +67,7 @@ def test_all_beginnings(spark, monkeypatch, n, seed, stretch, fan_in):
         made = made.union(spark.createDataFrame(silent, "conv_id long").selectExpr("conv_id", "cast(array() as array<struct<digest: string, chars: long>>)"))
     if not items:
         made = made.where("conv_id != 1")
-    monkeypatch.setattr(conversation_trie, "STRETCH", stretch)
-    monkeypatch.setattr(conversation_trie, "FAN_IN", fan_in)
-    got = conversation_trie.prefix_trie(made.repartition(5))
+    got = conversation_trie.prefix_trie(made.repartition(5), stretch, fan_in)
     assert sorted((tuple(r) for r in got.collect()), key=str) == trie(conversations)
 
 
@@ -82,12 +91,12 @@ def test_stretches_are_merged_level_by_level():
         for width in (size, 3 * size):
             left = []
             for at in range(0, len(level), width):
-                forest = conversation_trie.Forest(level[at : at + width], whole=False, keyed=True)
+                forest = conversation_trie.Forest(level[at : at + width], whole=False)
                 nodes += forest.nodes
                 left += forest.rest
             level = left
-        nodes += conversation_trie.Forest(level, whole=True, keyed=True).nodes
-        ids = {own: values[0] for values, own, _ in nodes}
+        nodes += conversation_trie.Forest(level, whole=True).nodes
+        ids = {own: values[0] for values, own, _ in nodes if own}
         got = [(*v[:2], v[2] if parent is None else ids[parent], *v[3:]) for v, _, parent in nodes]
         assert sorted(got, key=str) == trie(conversations)
 

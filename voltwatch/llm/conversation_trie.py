@@ -21,6 +21,7 @@ import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import pyarrow as pa
@@ -42,7 +43,7 @@ MOST_PARENTS = 1_000_000
 NO_ENDS = hashlib.sha256(b"").hexdigest()
 
 _NODE = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends_sha256 string"
-_ITEM = "turns binary, chars array<long>, n long, least long, children long, leaves long, saved long, ends string"
+_ITEM = "turns binary, chars array<long>, n long, least long, children long, leaves long, saved long, ends string, awaited boolean"
 _OUT = f"node struct<{_NODE.replace(' ', ': ').replace(',:', ',')}>, own_key binary, parent_key binary, part long, place int, item struct<{_ITEM.replace(' ', ': ').replace(',:', ',')}>"
 
 
@@ -51,6 +52,7 @@ class Item:
     """A component of neighbouring conversations: the deepest node that they share, and what is below it.
 
     ``turns`` are the digests from the root to that node, ``chars`` the code points up to each of them.
+    ``awaited`` says that branches of this node are finished already and lack only its id.
     """
 
     turns: bytes
@@ -61,6 +63,7 @@ class Item:
     leaves: int = 0
     saved: int = 0
     ends: str | None = None
+    awaited: bool = False
 
     @property
     def top(self) -> int:
@@ -99,11 +102,11 @@ class Forest:
 
     ``whole`` says that there are no conversations besides these, so that everything gets finished.
     Afterwards ``nodes`` holds (node values, own key, parent's key) and ``rest`` the contracted items.
-    A parent's key is only there if the parent was not finished too; its id is then not known yet.
+    A parent's key stands where the parent is not finished yet; the parent then gets it as its own key.
     """
 
-    def __init__(self, items: list[Item], whole: bool, keyed: bool):
-        self.items, self.keyed = items, keyed
+    def __init__(self, items: list[Item], whole: bool):
+        self.items = items
         self.nodes: list[tuple[tuple, bytes | None, bytes | None]] = []
         edges = [common_turns(a.turns, b.turns) for a, b in zip(items, items[1:])]
         shared = [-1] * len(items) if whole else self._shared_with_the_ends(edges)
@@ -160,6 +163,7 @@ class Forest:
         else:
             node.children += right.children
             node.leaves += right.leaves
+            node.awaited |= right.awaited
         node.n += right.n
         node.least = min(node.least, right.least)
         node.saved += right.saved + (node.chars[depth - 1] if depth else 0)
@@ -176,7 +180,7 @@ class Forest:
                 item.least, depth, above, item.n, item.children if last else 1, max(item.leaves, 1),
                 item.saved - (item.n - 1) * before if depth else item.saved, (last and item.ends) or NO_ENDS,
             )
-            self.nodes.append((values, _key(item.turns, depth) if self.keyed else None, parent_key if depth == below + 1 else None))
+            self.nodes.append((values, _key(item.turns, depth) if last and item.awaited else None, parent_key if depth == below + 1 else None))
 
     def _contract(self, item: Item, depth: int) -> None:
         """Finish a component down from ``depth`` and keep the partial node there."""
@@ -185,6 +189,7 @@ class Forest:
             if depth < 0:
                 return
             item = self._above(item, depth)
+            item.awaited = True
         before = self.rest[-1] if self.rest else None
         if before and before.top == item.top == common_turns(before.turns, item.turns):
             self.rest[-1] = self._joined(before, item, item.top, [])
@@ -194,7 +199,7 @@ class Forest:
 
 _NODE_TYPE = pa.struct([(c.split()[0], pa.string() if c.endswith("string") else pa.int64()) for c in _NODE.split(", ")])
 _ITEM_TYPE = pa.struct(
-    [("turns", pa.binary()), ("chars", pa.list_(pa.int64())), *((c, pa.int64()) for c in ("n", "least", "children", "leaves", "saved")), ("ends", pa.string())]
+    [("turns", pa.binary()), ("chars", pa.list_(pa.int64())), *((c, pa.int64()) for c in ("n", "least", "children", "leaves", "saved")), ("ends", pa.string()), ("awaited", pa.bool_())]
 )
 
 
@@ -241,30 +246,33 @@ def _counted(item: Item, digest) -> Item:
     return item
 
 
-def _own_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[Item] = []
-    room = STRETCH
-    for item in _sorted_contents(batches):
-        held.append(item)
-        if len(held) >= room:
-            forest = Forest(held, whole=False, keyed=False)
-            yield from _rows(forest.nodes, [], 0)
-            held, room = forest.rest, len(forest.rest) + STRETCH
-    if held:
-        forest = Forest(held, whole=False, keyed=False)
-        yield from _rows(forest.nodes, forest.rest, TaskContext.get().partitionId())
+def _own_stretch(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[Item] = []
+        room = size
+        for item in _sorted_contents(batches):
+            held.append(item)
+            if len(held) >= room:
+                forest = Forest(held, whole=False)
+                yield from _rows(forest.nodes, [], 0)
+                held, room = forest.rest, len(forest.rest) + size
+        if held:
+            forest = Forest(held, whole=False)
+            yield from _rows(forest.nodes, forest.rest, TaskContext.get().partitionId())
+
+    return run
 
 
-def _merged(whole: bool):
+def _merged(whole: bool, fan_in: int):
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(table.to_pylist(), key=lambda r: (r["part"], r["place"]))
-        forest = Forest([Item(**r["item"]) for r in rows], whole, keyed=True)
-        return pa.Table.from_batches(_rows(forest.nodes, forest.rest, rows[0]["part"] // FAN_IN))
+        forest = Forest([Item(**r["item"]) for r in rows], whole)
+        return pa.Table.from_batches(_rows(forest.nodes, forest.rest, rows[0]["part"] // fan_in))
 
     return run
 
 
-def prefix_trie(conversations: DataFrame) -> DataFrame:
+def prefix_trie(conversations: DataFrame, stretch: int = STRETCH, fan_in: int = FAN_IN) -> DataFrame:
     """All nodes of the trie of ``conversations`` (``conv_id, turns`` as from ``ordered_turns``, one row each).
 
     One row per distinct sequence of first turns, the empty one (the root, depth 0) included:
@@ -284,24 +292,19 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     )
     # The range depends on the turns alone, so all copies of a conversation meet in one stretch.
     stretches = listed.repartitionByRange("turns").sortWithinPartitions("turns", "ids_from")
-    tables = [WorkTable.write(stretches.mapInArrow(_own_stretch, _OUT), "trie stretches")]
+    tables = [WorkTable.write(stretches.mapInArrow(_own_stretch(stretch), _OUT), "trie stretches")]
     last = False
     while not last:
         rest = tables[-1].df.where("item is not null")
         parts = rest.agg(F.max("part")).first()[0]
         if parts is None:
             return tables[-1].df.select("node.*")
-        last = parts < FAN_IN
-        tables.append(WorkTable.write(rest.groupBy(F.expr(f"part div {FAN_IN}")).applyInArrow(_merged(last), _OUT), "trie stretches"))
-
-    nodes = tables[0].df.where("node is not null")
-    merged = [t.df.where("node is not null") for t in tables[1:]]
-    for m in merged:
-        nodes = nodes.union(m)
-    late = merged[0]
-    for m in merged[1:]:
-        late = late.union(m)
+        last = parts < fan_in
+        tables.append(WorkTable.write(rest.groupBy(F.expr(f"part div {fan_in}")).applyInArrow(_merged(last, fan_in), _OUT), "trie stretches"))
+
+    nodes = reduce(DataFrame.union, [t.df.where("node is not null") for t in tables])
     # Few nodes reach over several stretches: at most one per stretch and depth.
-    parents = checked_broadcast(late.select(F.col("own_key").alias("parent_key"), F.col("node.conv_id").alias("_parent")), MOST_PARENTS, "nodes across stretches")
+    late = nodes.where("own_key is not null").select(F.col("own_key").alias("parent_key"), F.col("node.conv_id").alias("_parent"))
+    parents = checked_broadcast(late, MOST_PARENTS, "nodes across stretches")
     known = nodes.join(parents, "parent_key", "left").withColumn("node", F.col("node").withField("parent_conv_id", F.coalesce("_parent", "node.parent_conv_id")))
     return known.select("node.*")

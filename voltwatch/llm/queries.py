@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voltwatch.llm import (
     byte_bpe,
+    context_trees,
     cutting_stock,
     jaccard_join,
     orchard_clusters,
@@ -132,3 +133,10 @@ def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     placed, centroids = orchard_clusters.cluster(rows, "vec_id", "embedding", size=64, scale=64, clusters=16, rounds=3)
     written = F.array(*(F.lit(",".join(map(str, c))) for c in centroids.tolist()))
     return placed.withColumn("centroid_sha256", F.sha2(F.get(written, F.col("cluster")), 256))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by word counts and by context trees, both learned from six sevenths of all ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = context_trees.score_texts(_documents(spark, data_dir).withColumn("train", ~held_out), "train")
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
