@@ -39,6 +39,20 @@ def test_whole_texts_and_parts_have_the_same_ids(tokenizer_dir, odd_documents):
         assert byte_bpe.decode(tokenizer, np.array(want)) == text.encode()
 
 
+def test_very_long_white_space(tokenizer_dir):
+    with open(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken", "rb") as f:
+        tokenizer = byte_bpe.encoding(f.read())
+    for run in (" " * 20_000, "\t" * 20_000, " \n\x85" * 8_000):
+        for text in (run, f"a{run}", f"{run}b", f"a {run}b{run}\x1c{run}", f"{run}'s"):
+            assert byte_bpe.encode(tokenizer, text).tolist() == tokenizer.encode_ordinary(text)
+    for space in " \t\n":
+        text = f"word{space * 5_000_000}word"
+        ids = byte_bpe.encode(tokenizer, text)
+        assert byte_bpe.decode(tokenizer, ids) == text.encode()
+        # The last space belongs to the word; other white space is a piece of its own.
+        assert ids[-len(tail := tokenizer.encode_ordinary(f"{space}word")) :].tolist() == tail
+
+
 def test_encode_and_decode_documents(tokenizer_dir, odd_documents):
     path = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
     got = byte_bpe.encode_and_decode(odd_documents.select("doc_id", "text", "size"), path).collect()

@@ -11,8 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCKS = 16
+GROUPS = 256
 SCHEMA = "block int, cells binary"
 
 
@@ -35,7 +37,10 @@ def summed(blocks: DataFrame, size: int, dtype: type) -> np.ndarray:
         for block, cells in totals.items():
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([cells.tobytes()], pa.binary())], ["block", "cells"])
 
+    # First in as many tasks as Spark deals out, for a block's share of each group of input tasks; then per block.
+    group = F.pmod(F.spark_partition_id(), F.lit(GROUPS))
+    shares = blocks.select("block", "cells", group.alias("_group")).repartition("block", "_group").select("block", "cells").mapInArrow(add, SCHEMA)
     out = np.array_split(np.zeros(size, dtype), BLOCKS)
-    for row in blocks.select("block", "cells").repartition(BLOCKS, "block").mapInArrow(add, SCHEMA).collect():
+    for row in shares.repartition(BLOCKS, "block").mapInArrow(add, SCHEMA).collect():
         out[row.block] = np.frombuffer(row.cells, dtype)
     return np.concatenate(out)

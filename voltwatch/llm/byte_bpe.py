@@ -3,7 +3,9 @@
 tiktoken matches its split pattern over a whole text in one call. Long texts are
 cut first, always where a character that is no white space meets a space or a line
 feed. No match of the pattern spans such a place and none looks back, so the ids of
-the parts are the ids of the text, while the working memory stays small.
+the parts are the ids of the text, while the working memory stays small. Very long runs of
+white space would exhaust the pattern's stack. The pattern takes such a run as one piece,
+but for its last character if a word follows; that piece is encoded directly.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from voltwatch.llm.text_arrays import slices
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_CHARS = 100_000
+#: Runs of at least so much white space are encoded directly.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_SPACE},}}+")
 _SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f])[ \n]")
 SCHEMA = "doc_id long, ids binary, n_tokens long, decoded binary"
 
@@ -50,9 +55,22 @@ def parts(text: str, most: int = PART_CHARS) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def whole_piece(tokenizer: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same tokenizer for a single piece of the split pattern."""
+    if not hasattr(tokenizer, "whole_piece"):
+        tokenizer.whole_piece = tiktoken.Encoding("one piece", pat_str="(?s:.+)", mergeable_ranks=tokenizer._mergeable_ranks, special_tokens={})
+    return tokenizer.whole_piece
+
+
 def encode(tokenizer: tiktoken.Encoding, text: str, most: int = PART_CHARS) -> np.ndarray:
     """Token ids of a whole text, as ``encode_ordinary`` gives them."""
-    found = [tokenizer.encode_ordinary(part) for part in parts(text, most)]
+    found, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_SPACE else ():
+        end = run.end() - (run.end() < len(text))
+        found += [tokenizer.encode_ordinary(part) for part in parts(text[at : run.start()], most)]
+        found.append(whole_piece(tokenizer).encode_ordinary(text[run.start() : end]))
+        at = end
+    found += [tokenizer.encode_ordinary(part) for part in parts(text[at:], most)]
     return np.concatenate([np.array(ids, "<u4") for ids in found])
 
 

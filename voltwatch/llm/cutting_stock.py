@@ -144,6 +144,7 @@ def cut(documents: DataFrame, tokenizer_path: str, end_id: int, sequence: int =
                     places[size] += 1
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], [c.split()[0] for c in PIECES.split(", ")])
+        encoder.rest()
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, PIECES)
 

@@ -13,6 +13,7 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,7 +23,8 @@ from voltwatch.llm.byte_bpe import SPLIT_PATTERN
 _SPACE = r"[^\S\x1c-\x1f]"  # white space as the tokenizers' patterns know it
 PARTS = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
 PIECES = regex.compile(SPLIT_PATTERN)
-GENERATION = 700_000
+#: Words in a generation. A worker holds at most two, about 200 bytes a word, and one between tasks.
+GENERATION = 400_000
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -64,6 +66,11 @@ class PartIds(dict):
         self[word] = found
         return found
 
+    def rest(self) -> None:
+        """Free what a worker need not keep until its next task."""
+        self.older = {}
+        pa.default_memory_pool().release_unused()
+
     def _piece(self, piece: str) -> bytes:
         """Ids of one piece of the split pattern."""
         return b"".join([self.bytes_of[token.id] for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))])

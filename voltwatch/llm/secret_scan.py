@@ -13,6 +13,8 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+#: A whole run of token characters before a dot; a signed token can only begin inside one.
+BEFORE_DOT = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=\.)")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
 #: White space in a key block, plain or escaped as in JSON strings, and the backslashes of other escapes (``\/``).
@@ -93,23 +97,34 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of signed tokens. Each run of token characters is looked at once, so long texts without dots cost little."""
+    done = 0
+    if "eyJ" in text:
+        for run in BEFORE_DOT.finditer(text):
+            start = text.find("eyJ", run.start(), run.end())
+            if run.start() >= done and start >= 0 and (m := SIGNED_TOKEN.match(text, start)) and is_signed_token(m[0]):
+                done = m.end()
+                yield m.span()
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then in the order of KINDS; ends are exclusive."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if "eyJ" in text:
-        found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
+    found += [("signed_token", a, b) for a, b in _signed_tokens(text)]
     keys = []
     if "PRIVATE KEY" in text:
         keys = [m.span() for m in KEY_BLOCK.finditer(text) if is_private_key(_base64(KEY_BREAKS.sub("", m[2])))]
-    for m in KEY_BASE64.finditer(text):
-        if not any(a <= m.start() < b for a, b in keys) and is_private_key(_base64(m[0])):
-            keys.append(m.span())
-    for m in KEY_HEX.finditer(text):
-        if not any(a <= m.start() < b for a, b in keys) and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            keys.append(m.span())
+    for pattern, decoded in ((KEY_BASE64, _base64), (KEY_HEX, lambda x: bytes.fromhex(x) if len(x) % 2 == 0 else b"")):
+        keys = sorted(keys)
+        starts = [a for a, _ in keys]
+        for m in pattern.finditer(text):
+            before = bisect_right(starts, m.start())
+            if not (before and m.start() < keys[before - 1][1]) and is_private_key(decoded(m[0])):
+                keys.append(m.span())
     found += [("private_key", a, b) for a, b in keys]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

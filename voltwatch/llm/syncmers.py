@@ -25,6 +25,7 @@ UNSPACED = (
 WORD = rf"[!-\u0DFF[^\x20\x09-\x0D{UNSPACED}]]{{1,16}}|[{UNSPACED}]"
 QUANTILES = 64
 BUCKET_ROWS = 2000
+MOST_RANGES = 1 << 16
 
 
 def with_anchors(rows: DataFrame, text: str, anchors: str) -> DataFrame:
@@ -67,20 +68,20 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the row with the next higher ``key``; the last row gets the first one's.
 
     Rows with a null key come first; among rows with equal keys the order follows ``columns``.
-    Rows are dealt into ranges of about BUCKET_ROWS keys by quantiles of the key. The first row of
+    Rows are dealt into ranges of about BUCKET_ROWS keys, at most MOST_RANGES of them, by quantiles of the key. The first row of
     each range is also sent to the range before it, so that no range has to see another.
     """
     keyed = rows.withColumn("_key", F.coalesce(F.col(key), F.lit(-(2**63)).cast("long")))
     stats = keyed.agg(F.count(F.lit(1)), F.percentile_approx("_key", [k / QUANTILES for k in range(QUANTILES + 1)], 10_000)).first()
     bounds = sorted(set(stats[1] or [0]))
-    each = max(1, stats[0] // QUANTILES // BUCKET_ROWS)
+    each = min(MOST_RANGES // QUANTILES, max(1, stats[0] // QUANTILES // BUCKET_ROWS))
     limits = F.array(*[F.lit(b).cast("long") for b in bounds])
     below = F.size(F.filter(limits, lambda b: b <= F.col("_key")))
     low, high = F.get(limits, below - 1).cast("double"), F.get(limits, below).cast("double")
     share = F.coalesce((F.col("_key").cast("double") - low) / (high - low), F.lit(0.0))
     dealt = keyed.withColumn("_range", (below * each + F.least(F.floor(share * each), F.lit(each - 1))).cast("long"))
 
-    heads = dealt.groupBy("_range").agg(F.min("_key").alias("_key"))  # one row per range
+    heads = dealt.groupBy("_range").agg(F.min("_key").alias("_key"))  # at most MOST_RANGES rows
     order = Window.orderBy("_range")
     before = heads.select("_key", F.coalesce(F.lag("_range").over(order), F.max("_range").over(Window.partitionBy())).alias("_before"))
     own, copy = F.struct(F.col("_range").alias("at"), F.lit(False).alias("copy")), F.struct(F.col("_before").alias("at"), F.lit(True).alias("copy"))

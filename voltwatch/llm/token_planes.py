@@ -107,6 +107,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                     before, chunk, held, size = before + size, chunk + 1, [], 0
         if held:
             yield closed()
+        encoder.rest()
 
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, SCHEMA).write.option("compression", "none").parquet(path)
