@@ -46,7 +46,7 @@ def test_preamble_keys_later_line_wins(spark):
 
 def test_rejected_files_with_reasons(spark):
     got = {r.file_name: r.reason for r in sf.rejected_files(_lines(spark)).collect()}
-    assert got == {"C.CSV": "too_short", "D.CSV": "no_gust_column", "E.CSV": "missing_metadata"}
+    assert got == {"notes.txt": "too_short", "C.CSV": "too_short", "D.CSV": "no_gust_column", "E.CSV": "missing_metadata"}
 
 
 def test_hourly_rows_and_station_months(spark):
@@ -78,6 +78,29 @@ def test_raw_station_files_become_the_line_table(spark, scratch):
     ]
 
 
+def test_a_file_of_any_name_is_loaded(spark):
+    rows = line_rows({"x.txt": station_file("SE", "SP", "ALFA", "A001", ["2025/01/01;0000 UTC;9,9;1;"])})
+    assert [(r.file_name, r.rain_mm) for r in sf.station_hours(spark.createDataFrame(rows, tables.STATION_LINES_SCHEMA)).collect()] == [("x.txt", 9.9)]
+
+
+def test_station_folders_hold_odd_names_and_damaged_files(spark, scratch):
+    import os
+
+    # Made-up names and contents; the checksums beside two files deliberately do not fit.
+    names = ["_a.csv", ".b.Csv", "c {1}*[x]?.CSV", "d=1.csv", "ação 100%.cSV", "empty.csv"]
+    damaged = ["damaged.csv", "_damaged.csv"]
+    for name in [*names, *damaged, "notes.txt"]:
+        with open(os.path.join(scratch, name), "w", encoding="latin-1") as fh:
+            fh.write("" if name == "empty.csv" else f"first of {name}\n\nlast")
+    for name in damaged:
+        with open(os.path.join(scratch, f".{name}.crc"), "wb") as fh:
+            fh.write(b"crc\0\0\0\2\0" + b"\1\2\3\4")
+    lines, without_lines = sf.scan_station_folder(spark, scratch)
+    want = [(name, *x) for name in names[:-1] for x in ((1, f"first of {name}"), (2, ""), (3, "last"))]
+    assert sorted(tuple(r) for r in lines.collect()) == sorted(want)
+    assert without_lines == {"empty.csv": "too_short"} | dict.fromkeys(damaged, "unreadable")
+
+
 def test_sentinel_and_empty_month_options(spark):
     hours = sf.station_hours(_lines(spark), sentinels=(-9999.0,))
     rows = {(r.file_name, r.hour): r for r in hours.collect()}

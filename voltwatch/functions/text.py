@@ -65,9 +65,9 @@ def fold_text(col: Column | str) -> Column:
     """Fold text to trimmed upper-case ASCII for matching names and headers.
 
     Steps: trim, upper-case (full case mapping, so 'ß' gives 'SS'), apply the
-    compatibility decomposition, drop every non-ASCII character, and upper-case
-    and trim again so that the result is idempotent ('nº' gives 'NO'). Inner
-    spaces stay as they are. Null stays null. ASCII input skips the table.
+    compatibility decomposition and drop every non-ASCII character. Nothing follows, so what only
+    the decomposition brings forth stays as it is: 'nº' gives 'No' and '´a' gives ' A'. Inner
+    spaces stay too. Null stays null. ASCII input skips the table.
     """
     c = F.col(col) if isinstance(col, str) else col
     up = F.upper(trim_ws(c))
@@ -77,7 +77,7 @@ def fold_text(col: Column | str) -> Column:
     expanded = F.array_join(F.transform(chars, lambda ch: F.coalesce(F.element_at(spelt, ch), ch)), "")
     expanded = F.when(up.rlike("[" + "".join(longer) + "]"), expanded).otherwise(up)
     ascii_only = F.regexp_replace(F.translate(expanded, matching, replacement), "[^\\x00-\\x7F]", "")
-    return F.when(up.rlike("^[\\x00-\\x7F]*$"), up).otherwise(trim_ws(F.upper(ascii_only)))
+    return F.when(up.rlike("^[\\x00-\\x7F]*$"), up).otherwise(ascii_only)
 
 
 def fold_spaced(col: Column | str) -> Column:
@@ -89,8 +89,7 @@ def fold_python(text: str | None) -> str | None:
     """The folding rule on one Python string; the exact definition of ``fold_text``."""
     if text is None:
         return None
-    out = _ascii_part(text.strip().upper()).upper().strip()
-    return out
+    return _ascii_part(text.strip().upper())
 
 
 @F.pandas_udf(T.StringType())

@@ -207,28 +207,6 @@ def values_as_of(clean: DataFrame, as_of: str) -> DataFrame:
     return current_values(clean.filter(F.col("generated_on") <= F.to_date(F.lit(as_of))))
 
 
-def current_values_with_labels(clean: DataFrame) -> DataFrame:
-    """Current values with the set name and distributor of the row holding them.
-
-    Ties between rows holding the current value go to the smallest set name,
-    then the smallest distributor.
-    """
-    order = F.struct(
-        F.coalesce(-F.datediff(F.col("generated_on"), F.lit("1970-01-01").cast("date")), F.lit(2**31 - 1)).alias("d"),
-        (-F.col("value")).alias("v"),
-        F.col("set_name").alias("n"),
-        F.col("distributor").alias("a"),
-    )
-    agg = clean.groupBy(*PERIOD_KEY).agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("versions"))
-    return agg.select(
-        *PERIOD_KEY,
-        (-F.col("best.v")).alias("value"),
-        F.col("best.n").alias("set_name"),
-        F.col("best.a").alias("distributor"),
-        F.col("versions").cast("bigint"),
-    )
-
-
 def correction_history(clean: DataFrame) -> DataFrame:
     """Periods delivered with different values: first and current value and the change."""
     first = F.struct(F.col("generated_on").alias("g"), F.col("value").alias("v"))

@@ -235,25 +235,19 @@ def load_population(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS)
     return population_rows(data_rows(sheet_rows, src)).select("municipality_code", "census_name", "population")
 
 
-def code_parts(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Raw code cells of every data row with the code they build."""
-    src, _ = resolve_source(sheet_rows, params)
-    d = data_rows(sheet_rows, src)
-    return d.select("row_idx", "state_part", "muni_part", municipality_code("state_part", "muni_part").alias("code"))
-
+def rejected_headers(candidates: DataFrame) -> DataFrame:
+    """Header candidates tried before the accepted one, with the codes below each (``codes_below``)."""
+    ordered = candidates.withColumn("_o", _sheet_order())
+    first = ordered.where("accepted").groupBy("workbook").agg(F.min("_o").alias("_first"))
+    return ordered.join(first, "workbook", "left").where("_first is null or _o < _first").select("workbook", "sheet_name", "row_idx", F.coalesce("codes_below", F.lit(0)).alias("codes_below"))
 
-def population_texts(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Distinct population cells of the chosen sheet with their parsed value."""
-    src, _ = resolve_source(sheet_rows, params)
-    d = data_rows(sheet_rows, src).select(F.col("population_cell").alias("cell")).filter(F.col("cell").isNotNull()).distinct()
-    return d.select("cell", parse_population_number("cell").alias("population")).withColumn(
-        "dropped", F.col("population").isNull()
-    )
 
+def load_audit(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS, src: PopulationSource | None = None) -> DataFrame:
+    """One row on how the load went: choice, rejected candidates and row fates.
 
-def load_audit(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """One row on how the load went: choice, rejected candidates and row fates."""
-    src, _ = resolve_source(sheet_rows, params)
+    ``src`` is the choice of ``resolve_source``, if it is known already.
+    """
+    src = src or resolve_source(sheet_rows, params)[0]
     d = data_rows(sheet_rows, src)
     no_code = F.col("state_part").isNull() | F.col("muni_part").isNull()
     pop = parse_population_number("population_cell")
@@ -272,15 +266,6 @@ def load_audit(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> D
     )
 
 
-def expected_states(sheet_rows: DataFrame, params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
-    """Two-digit state-code prefix to the state abbreviation of the population sheet."""
-    src, _ = resolve_source(sheet_rows, params)
-    d = data_rows(sheet_rows, src)
-    prefix = zero_pad_digits(F.col("state_part"), 2)
-    d = d.filter(prefix.isNotNull() & F.col("uf").isNotNull())
-    return d.groupBy(prefix.alias("prefix")).agg(F.min("uf").alias("expected_state"))
-
-
 def zero_pad_digits(col: Column, width: int) -> Column:
     run = first_digit_run(col)
     return F.lpad(run, F.greatest(F.length(run), F.lit(width)), "0")

@@ -232,7 +232,10 @@ def choose_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code, census name and population per municipality; logs the chosen sheet and what was rejected."""
     s = _study(spark, data_dir)
-    log.info("population: %s", pop.load_audit(s.sheet_rows, s.params).first())
+    source, candidates = s.population_source
+    log.info("population: %s", pop.load_audit(s.sheet_rows, s.params, source).first())
+    for r in pop.rejected_headers(candidates).collect():  # a few rows that look like headers
+        log.info("population: rejected header in sheet %s, row %d, with %d codes below it", r.sheet_name, r.row_idx, r.codes_below)
     return s.population
 
 
@@ -260,7 +263,7 @@ def parse_population_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def population_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the population load went, in one row."""
     s = _study(spark, data_dir)
-    return pop.load_audit(s.sheet_rows, s.params)
+    return pop.load_audit(s.sheet_rows, s.params, s.population_source[0])
 
 
 def census_state_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +276,8 @@ def census_state_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station files offered, with their sizes in lines."""
-    return _some(sf.file_inventory(_study(spark, data_dir).station_lines), "no station file is offered")
+    offered = _study(spark, data_dir).station_lines.where(F.lower("file_name").endswith(".csv"))
+    return _some(sf.file_inventory(offered), "no station file is offered")
 
 
 def station_preamble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

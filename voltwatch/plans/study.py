@@ -76,10 +76,6 @@ class Study:
     def current(self) -> DataFrame:
         return ind.current_values(self.clean_all_years)
 
-    @cached_property
-    def current_target_year(self) -> DataFrame:
-        return self.current.filter(F.col("year") == self.params.year)
-
     # crosswalk
     @cached_property
     def crosswalk(self) -> DataFrame:

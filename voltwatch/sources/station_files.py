@@ -10,6 +10,9 @@ file name and split with array functions. No Python runs per line.
 
 from __future__ import annotations
 
+import logging
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,36 +28,67 @@ from voltwatch.config import (
     StudyParams,
 )
 from voltwatch.functions import parse_slash_date, parse_weather_number, trim_ws
+from voltwatch.session import new_work_dir
+from voltwatch.worktables import WorkTable
+
+log = logging.getLogger(__name__)
 
 HOURLY_COLUMNS = ["file_name", "state", "station", "station_code", "year", "month", "rain_mm", "gust_ms"]
 
 
-def read_station_files(spark: SparkSession, folder: str, glob: str = "*.{CSV,csv}") -> DataFrame:
-    """The line table of a folder of raw station files: (file_name, line_no, line).
+def scan_station_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
+    """The line table (file_name, line_no, line) of a folder's station files, and why others have no lines.
 
-    Files are read whole with ``binaryFile`` (one station-period per file, a
-    year of hours at most), decoded as Latin-1 and split into numbered lines,
-    all with built-in functions. A final empty piece after the last newline is
-    not a line.
+    Every file directly in ``folder`` whose name ends in ``.csv`` in any case counts, whatever else the
+    name holds. Files are read whole (one station-period each, a year of hours at most), decoded as
+    Latin-1 and split into numbered lines by built-in functions. A final empty piece after the
+    last newline is not a line. Spark passes over names that begin with ``_`` or ``.``; such files
+    are read from copies. Files that could not be read (``unreadable``) or are empty (``too_short``) are
+    named beside the table. A folder without station files is an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    exploded = files.select(
-        F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
-        F.posexplode(F.split(text, "\n")).alias("pos", "line"),
-        F.size(F.split(text, "\n")).alias("n"),
-    )
-    last_empty = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
-    return exploded.filter(~last_empty).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf, root = spark._jsc.hadoopConfiguration(), hadoop.Path(folder)
+    fs = root.getFileSystem(conf)
+    listed = [f for f in fs.listStatus(root) if f.isFile() and f.getPath().getName().lower().endswith(".csv")] if fs.exists(root) else []
+    if not listed:
+        raise FileNotFoundError(f"no station file in {folder}")
+    offered = {f.getPath().getName(): f.getPath() for f in listed if f.getLen()}
+    without_lines = {f.getPath().getName(): "too_short" for f in listed if not f.getLen()}
+
+    name = F.substring_index("path", "/", -1)
+    reader = spark.read.format("binaryFile").option("ignoreCorruptFiles", "true")
+    seen = reader.load(folder).select(name.alias("file_name"), "content").where(F.lower("file_name").endswith(".csv"))
+    passed_over = sorted(offered.keys() - {r.file_name for r in seen.select("file_name").collect()})  # names only, as listed above
+    if passed_over:
+        copies = new_work_dir(spark, "station-files")
+        hadoop.Path(copies).getFileSystem(conf).mkdirs(hadoop.Path(copies))
+        for i, file_name in enumerate(passed_over):
+            try:
+                hadoop.FileUtil.copy(fs, offered[file_name], hadoop.Path(copies).getFileSystem(conf), hadoop.Path(f"{copies}/{i}"), False, conf)
+            except Py4JJavaError as error:  # reported below with the others that have no lines
+                log.warning("station file %s cannot be copied: %s", file_name, error.java_exception)
+        names = spark.createDataFrame([(str(i), file_name) for i, file_name in enumerate(passed_over)], "_copy string, file_name string")
+        copied = reader.load(copies).select(name.alias("_copy"), "content").join(F.broadcast(names), "_copy").select("file_name", "content")
+        seen = seen.union(copied)
+
+    pieces = F.split(F.decode("content", "ISO-8859-1"), "\n")
+    numbered = seen.select("file_name", F.posexplode(pieces).alias("pos", "line"), (F.size(pieces) - 1).alias("last"))
+    table = WorkTable.write(numbered, "station lines").df
+    read = {r.file_name for r in table.where("pos = 0").select("file_name").collect()}
+    lines = table.where((F.col("pos") != F.col("last")) | (F.col("line") != ""))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"), without_lines | {name: "unreadable" for name in sorted(offered.keys() - read)}
+
+
+def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table of a folder of raw station files; see ``scan_station_folder``."""
+    return scan_station_folder(spark, folder)[0]
 
 
 def station_file_lines(lines: DataFrame) -> DataFrame:
-    """Lines of files named '*.csv' in any case, without a trailing carriage return."""
+    """All lines, without a trailing carriage return."""
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substr(line, 1, length(line) - 1)")).otherwise(line)
-    return lines.filter(F.lower(F.col("file_name")).endswith(".csv")).select("file_name", "line_no", text.alias("text"))
+    return lines.select("file_name", "line_no", text.alias("text"))
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
