@@ -56,6 +56,20 @@ def test_merge_order_and_split_do_not_matter_and_repeats_are_ignored(spark, scra
     assert cur[("1", "DEC", 2025)] == (2.0, 4)
 
 
+def test_old_deliveries_are_folded_and_final(spark, scratch):
+    clean = _deliveries(spark)
+    rows = [r for r in clean.collect() if r.year == 2025]
+    store = CurrentValueStore(spark, os.path.join(scratch, "cur"), most_deliveries=2)
+    for i in range(5):
+        store.merge(spark.createDataFrame(rows[i % len(rows) :][:1], clean.schema), f"d{i}")
+        _, folded, single = store.stored_parts(2025)
+        assert len(single) < 2 and len(folded) + len(single) == i + 1
+    expected = _as_set(store.read())
+    assert [r[-1] for r in expected] == [5]
+    store.merge(spark.createDataFrame(rows[:1], clean.schema), "d0")
+    assert _as_set(store.read()) == expected and store.merged_ids() == {f"d{i}" for i in range(5)}
+
+
 def test_partition_overwrite_keeps_untouched_partitions(spark, scratch):
     path = os.path.join(scratch, "p")
     stores.overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "v int, k string"), path, ["k"])

@@ -19,6 +19,7 @@ removing them is a retention decision for the table's owner.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,9 @@ CURRENT_SCHEMA = T.StructType(
         T.StructField("distributor", T.StringType()),
     ]
 )
+FOLDED_SCHEMA = T.StructType([*CURRENT_SCHEMA.fields, T.StructField("delivery", T.StringType())])
+#: With so many deliveries of a year stored one by one, a merge folds them into one table.
+MOST_DELIVERIES = 16
 CURRENT_COLUMNS = ["set_id", "indicator", "year", "month", "value", "generated_on", "versions"]
 
 
@@ -146,7 +150,10 @@ class CurrentValueStore:
     Each delivery's per-key result (latest value and row count) is stored as
     its own contribution partition, ``contributions/year=<y>/delivery=<id>``;
     the current values in ``data`` (partitioned by year) are the contributions
-    of a year combined with the same associative aggregation. A merge rewrites
+    of a year combined with the same associative aggregation. Once a year has
+    ``most_deliveries`` contributions they are folded into one table, which also names them,
+    so a merge never reads more than that many. A folded delivery is final: merging
+    it again changes nothing. A merge rewrites
     the delivery's contribution partitions and then recomputes only the years
     the delivery touches. Both steps replace whole partitions with values that
     depend only on the stored contributions, so merging a delivery again, or
@@ -154,8 +161,9 @@ class CurrentValueStore:
     and split of the deliveries do not matter.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, most_deliveries: int = MOST_DELIVERIES):
         self.spark = spark
+        self.most_deliveries = most_deliveries
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/data"
         self.contrib_path = f"{self.root}/contributions"
@@ -169,6 +177,24 @@ class CurrentValueStore:
         schema = T.StructType(list(CURRENT_SCHEMA.fields) + [T.StructField("delivery", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.contrib_path)
 
+    def stored_parts(self, year: int | None) -> tuple[DataFrame, list[str], list[str]]:
+        """What the current values of a year are made of: its rows, the deliveries folded and those stored singly."""
+        rows = self._contributions().where(F.col("year").eqNullSafe(F.lit(year).cast("int")))
+        every = [r.delivery for r in rows.select("delivery").distinct().collect()]  # folder names
+        root = f"{self.root}/folded/{year}"
+        if current_version(self.spark, root) is None:
+            return rows.select(*CURRENT_SCHEMA.names), [], every
+        folded = self.spark.read.schema(FOLDED_SCHEMA).parquet(f"{root}/snapshots/{current_version(self.spark, root)}")
+        ids = [r.delivery for r in folded.where("delivery is not null").select("delivery").collect()]
+        single = rows.where(~F.col("delivery").isin(ids)).select(*CURRENT_SCHEMA.names)
+        return folded.where("delivery is null").select(*CURRENT_SCHEMA.names).union(single), ids, sorted(set(every) - set(ids))
+
+    def _fold(self, merged: DataFrame, year: int | None, deliveries: list[str]) -> None:
+        """Keep a year's merged rows and the ids of their deliveries as one new version of its folded table."""
+        own = merged.where(F.col("year").eqNullSafe(F.lit(year).cast("int"))).withColumn("delivery", F.lit(None).cast("string"))
+        ids = self.spark.createDataFrame([(d,) for d in deliveries], "delivery string")
+        write_snapshot(own.unionByName(ids, allowMissingColumns=True), f"{self.root}/folded/{year}")
+
     def merged_ids(self) -> set[str]:
         """Ids of the deliveries merged so far (a small set: one per delivery)."""
         if not self._exists(self.contrib_path):
@@ -195,18 +221,15 @@ class CurrentValueStore:
         overwrite_partitions(delivered.withColumn("delivery", F.lit(delivery_id)), self.contrib_path, ["year", "delivery"])
         years = [r[0] for r in delivered.select("year").distinct().collect()]
         if years:
-            known = [y for y in years if y is not None]
-            touched = self._contributions().filter(
-                F.col("year").isin(known) | (F.col("year").isNull() & F.lit(None in years))
-            )
-            merged = current_rows(touched.select(*CURRENT_SCHEMA.names), versions="versions")
+            parts = {year: self.stored_parts(year) for year in years}
+            merged = current_rows(reduce(DataFrame.union, [rows for rows, _, _ in parts.values()]), versions="versions")
             staged_merge = f"{staging_root}/merged"
             merged.write.partitionBy("year").parquet(staged_merge)
-            overwrite_partitions(
-                self.spark.read.schema(CURRENT_SCHEMA).parquet(staged_merge).select(*CURRENT_SCHEMA.names),
-                self.data_path,
-                ["year"],
-            )
+            merged = self.spark.read.schema(CURRENT_SCHEMA).parquet(staged_merge).select(*CURRENT_SCHEMA.names)
+            overwrite_partitions(merged, self.data_path, ["year"])
+            for year, (_, folded, single) in parts.items():
+                if len(single) >= self.most_deliveries:
+                    self._fold(merged, year, folded + single)
         return delivered.select(*PERIOD_KEY)
 
     def cleanup(self) -> None:

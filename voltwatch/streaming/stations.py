@@ -9,7 +9,7 @@ batch therefore:
 2. re-parses, from all stored lines, only the files the batch touched; the
    bucket of a file name lets the scan skip the other files' folders;
 3. replaces those files' station-month contributions (sums, maxima, counts,
-   which merge across files) in a snapshot table.
+   which merge across files) in the folders of their buckets.
 
 The station-month table is the contributions summed by station and month, so
 it equals the batch result once every line has arrived, whatever the order.
@@ -26,6 +26,7 @@ from voltwatch.operators.weather import STATION_KEY
 from voltwatch.sinks import stores
 from voltwatch.sources import station_files as sf
 from voltwatch.sources import tables
+from voltwatch.worktables import WorkTable
 
 BUCKETS = 64
 
@@ -66,7 +67,7 @@ class StationMonthStream:
         self.root = root.rstrip("/")
         self.params = params
         self.lines_path = f"{self.root}/lines"
-        self.contrib_root = f"{self.root}/contributions"
+        self.contrib_path = f"{self.root}/contributions"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line").withColumn("bucket", _bucket()).withColumn(
@@ -84,18 +85,24 @@ class StationMonthStream:
         file_lines = stored.join(touched, ["bucket", "file_name"], "left_semi").select(
             "file_name", "line_no", "line"
         )
-        fresh = file_contributions(file_lines, self.params)
-        if stores.current_version(self.spark, self.contrib_root) is None:
-            merged = fresh
-        else:
-            old = stores.read_snapshot(self.spark, self.contrib_root)
-            merged = old.join(touched.select("file_name"), "file_name", "left_anti").unionByName(fresh)
-        stores.write_snapshot(merged, self.contrib_root)
+        # Contributions lie in the same buckets: only those of touched files are replaced, the others stay as they are.
+        kept = self._contributions().filter(F.col("bucket").isin(buckets)).join(touched, ["bucket", "file_name"], "left_anti")
+        fresh = file_contributions(file_lines, self.params).withColumn("bucket", _bucket())
+        # A row without a file for each bucket, so that a bucket left without contributions is replaced too.
+        marks = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        replaced = WorkTable.write(kept.unionByName(fresh).unionByName(marks, allowMissingColumns=True), "file contributions")
+        stores.overwrite_partitions(replaced.df, self.contrib_path, ["bucket"])
+        replaced.drop()
+
+    def _contributions(self) -> DataFrame:
+        schema = f"{file_contributions_schema()}, bucket int"
+        fs, path = stores._hadoop_path(self.spark, self.contrib_path)
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.contrib_path).where("file_name is not null")
 
     def station_months(self) -> DataFrame:
-        if stores.current_version(self.spark, self.contrib_root) is None:
-            return station_months_from(self.spark.createDataFrame([], file_contributions_schema()))
-        return station_months_from(stores.read_snapshot(self.spark, self.contrib_root))
+        return station_months_from(self._contributions())
 
 
 def file_contributions_schema() -> str:
