@@ -67,7 +67,10 @@ class PartIds(dict):
         return found
 
     def rest(self) -> None:
-        """Free what a worker need not keep until its next task."""
+        """Keep the larger generation until the worker's next task and free the other."""
+        if len(self.older) > len(self):
+            self.clear()
+            self.update(self.older)
         self.older = {}
         pa.default_memory_pool().release_unused()
 
