@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltwatch.functions import parse_br_number, parse_iso_date, trim_ws, whole_number
 
 
+def tax_id(column: str) -> Column:
+    """The digits of a tax id with lost leading zeros restored; null without any digit."""
+    digits = F.regexp_replace(column, "[^0-9]", "")
+    return F.when(F.length(digits) >= 14, digits).when(digits != "", F.lpad(digits, 14, "0"))
+
+
 def distributor_registry(raw: DataFrame) -> DataFrame:
     """One row per tax id: its latest name, all names, number of sets, first and last delivery, rows.
 
-    Punctuation in a tax id is ignored and lost leading zeros are restored. Rows are first reduced to
-    one per company, name and set, so that a large company is no large group.
+    Rows are first reduced to one per company, name and set, so that a large company is no large group.
     """
-    digits = F.regexp_replace("cnpj", "[^0-9]", "")
     name = F.when(trim_ws("distributor") != "", trim_ws("distributor"))
     rows = raw.select(
-        F.when(F.length(digits) < 14, F.lpad(digits, 14, "0")).when(digits != "", digits).alias("cnpj"),
-        F.length(digits).alias("_digits"), name.alias("name"), trim_ws("set_id").alias("set_id"), parse_iso_date("generated_on").alias("on"),
-    ).where("_digits > 0")
+        tax_id("cnpj").alias("cnpj"), name.alias("name"), trim_ws("set_id").alias("set_id"), parse_iso_date("generated_on").alias("on")
+    ).where("cnpj is not null")
     small = rows.groupBy("cnpj", "name", "set_id").agg(F.min("on").alias("first"), F.max("on").alias("last"), F.count(F.lit(1)).alias("n"))
     age = F.coalesce(-F.unix_date("last"), F.lit(2**31 - 1))
     return small.groupBy("cnpj").agg(
@@ -56,3 +59,44 @@ def limit_violations(annual: DataFrame, limits: DataFrame) -> DataFrame:
     return over.withColumn("_within", within).join(bands.withColumn("_above", above), ["indicator", "_band"]).select(
         "set_id", "year", "indicator", "annual_value", "limit_value", "excess", (F.col("_within") + F.col("_above")).cast("int").alias("excess_rank")
     )
+
+
+def set_companies(raw: DataFrame, year: int) -> DataFrame:
+    """``set_id, cnpj``: the company that last delivered values of ``year`` for each set."""
+    rows = raw.select(
+        trim_ws("set_id").alias("set_id"), tax_id("cnpj").alias("cnpj"), whole_number("year_text").alias("year"), parse_iso_date("generated_on").alias("on")
+    ).where((F.col("year") == year) & F.col("set_id").isNotNull() & F.col("cnpj").isNotNull())
+    age = F.coalesce(-F.unix_date("on"), F.lit(2**31 - 1))
+    return rows.groupBy("set_id").agg(F.min(F.struct(age.alias("age"), "cnpj"))["cnpj"].alias("cnpj"))
+
+
+def continuity_index(wide: DataFrame, companies: DataFrame, limits: DataFrame, year: int) -> DataFrame:
+    """Yearly DEC and FEC of each company relative to its limits, and its place among all companies.
+
+    ``wide`` has a set's indicators of a month of ``year`` side by side. Values and limits are weighted by
+    consumers: months by those of the month, yearly limits by a set's mean. A company without values,
+    limits or consumers has no index and no place; one with a limit of 0 neither.
+    """
+    codes = ("dec", "fec")
+    known = wide.withColumn("numcon", F.when(F.col("numcon") > 0, F.col("numcon")))
+
+    def weighted(code: str, weight: str) -> Column:
+        both = F.col(code).isNotNull() & F.col(weight).isNotNull()
+        return F.try_divide(F.sum(F.when(both, F.col(code) * F.col(weight))), F.sum(F.when(both, F.col(weight)))).alias(code)
+
+    months = known.join(companies, "set_id").groupBy("cnpj", "month").agg(*[weighted(c, "numcon") for c in codes])
+    values = months.groupBy("cnpj").agg(*[F.sum(c).alias(c) for c in codes])
+    of_set = limits.where(F.col("year") == year).groupBy("set_id").agg(
+        *[F.max(F.when(F.col("indicator") == c.upper(), F.col("limit_value"))).alias(c) for c in codes]
+    )
+    consumers = known.groupBy("set_id").agg(F.avg("numcon").alias("consumers"))
+    allowed = companies.join(of_set, "set_id", "left").join(consumers, "set_id", "left").groupBy("cnpj").agg(
+        F.count(F.lit(1)).alias("sets"), *[weighted(c, "consumers").alias(f"{c}_limit") for c in codes]
+    )
+    index = (F.try_divide("dec", "dec_limit") + F.try_divide("fec", "fec_limit")) / 2
+    every = allowed.join(values, "cnpj", "left").withColumn("continuity_index", index)
+    place = F.rank().over(Window.orderBy(F.round("continuity_index", 9).asc_nulls_last()))  # one row per company
+    return every.select(
+        "cnpj", "sets", "dec", "dec_limit", "fec", "fec_limit", "continuity_index",
+        F.when(F.col("continuity_index").isNotNull(), place).cast("int").alias("position"),
+    )

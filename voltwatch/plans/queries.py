@@ -20,11 +20,13 @@ from voltwatch.operators import crosswalk as cw
 from voltwatch.operators import current as cu
 from voltwatch.operators import enrich as en
 from voltwatch.operators import forecast as fo
+from voltwatch.operators import hotspots as hs
 from voltwatch.operators import indicators as ind
 from voltwatch.operators import local_weather as lw
 from voltwatch.operators import municipal as mu
 from voltwatch.operators import population as pop
 from voltwatch.operators import quality as qa
+from voltwatch.operators import shifts as sh
 from voltwatch.operators import weather as wx
 from voltwatch.plans import pipeline
 from voltwatch.plans.study import Study
@@ -590,3 +592,29 @@ def set_dec_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each set's monthly interruption duration in the target year, forecast from the years before."""
     s = _study(spark, data_dir)
     return fo.monthly_forecast(s.current, s.params.year)
+
+
+def distributor_continuity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distributors ranked by interruptions relative to their limits, so that hard and easy areas compare fairly."""
+    s = _study(spark, data_dir)
+    year = s.params.year
+    companies = en.materialize(co.set_companies(s.raw_indicators, year), "companies of sets")
+    wide = en.materialize(cu.wide_by_set(s.current, year), "set months")
+    return co.continuity_index(wide, companies, co.limits_in_force(s.limits), year)
+
+
+def continuity_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each set's monthly duration or frequency moved lastingly to another level."""
+    return sh.level_shifts(_study(spark, data_dir).current)
+
+
+def gap_filled_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rain of every station, with gaps filled from stations nearby so that a broken gauge isn't dry weather."""
+    s = _study(spark, data_dir)
+    return lw.fill_rain_gaps(s.station_hours, s.station_positions, s.params.year)
+
+
+def outage_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions where sets with long interruptions cluster in space, whatever state they lie in."""
+    s = _study(spark, data_dir)
+    return hs.outage_hotspots(hs.set_points(s.current, s.crosswalk, s.coordinates, s.params.year))

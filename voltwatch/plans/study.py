@@ -120,14 +120,17 @@ class Study:
     def state_months(self) -> DataFrame:
         return wx.state_months(self.station_months)
 
+    @cached_property
+    def station_positions(self) -> DataFrame:
+        return lw.station_positions(sf.preamble_entries(self.station_lines, self.params))
+
     @cached_property
     def distance_weather(self) -> DataFrame:
         """Monthly weather of each municipality's nearest stations, written once."""
         hours = sf.station_hours(self.station_lines, self.params, self.usable_station_files, sentinels=(STATION_SENTINEL,))
         months = wx.station_months(hours, self.params, empty_as_null=True).where("rain_total_mm is not null")
-        stations = lw.station_positions(sf.preamble_entries(self.station_lines, self.params))
         places = lw.positioned(self.coordinates, "latitude", "longitude")
-        return en.materialize(lw.weather_by_distance(lw.nearest_stations(places, stations, months)), "weather by distance")
+        return en.materialize(lw.weather_by_distance(lw.nearest_stations(places, self.station_positions, months)), "weather by distance")
 
     # enrichment
     @cached_property

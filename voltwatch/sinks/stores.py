@@ -77,9 +77,9 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     return version
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a snapshot table; partition filters prune folders."""
-    version = current_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """The current version of a snapshot table, or the one named; partition filters prune folders."""
+    version = version or current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no table at {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/snapshots/{version}")
