@@ -24,6 +24,7 @@ from voltwatch.operators import hotspots as hs
 from voltwatch.operators import indicators as ind
 from voltwatch.operators import local_weather as lw
 from voltwatch.operators import municipal as mu
+from voltwatch.operators import peers as pe
 from voltwatch.operators import population as pop
 from voltwatch.operators import quality as qa
 from voltwatch.operators import shifts as sh
@@ -618,3 +619,12 @@ def outage_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions where sets with long interruptions cluster in space, whatever state they lie in."""
     s = _study(spark, data_dir)
     return hs.outage_hotspots(hs.set_points(s.current, s.crosswalk, s.coordinates, s.params.year))
+
+
+def comparable_set_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each set's duration beside that of the sets most like it, to tell poor service from hard conditions."""
+    s = _study(spark, data_dir)
+    year = s.params.year
+    current = en.materialize(s.current.where(F.col("year") == year), "current values of the year")
+    drivers = mu.driver_points(current, s.crosswalk, s.population, s.distance_weather, year)
+    return pe.benchmark(pe.comparison_points(drivers, current, s.crosswalk, year))
