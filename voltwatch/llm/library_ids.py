@@ -10,6 +10,7 @@ stay known. New parts go to the library's model piece by piece, unless a piece i
 from __future__ import annotations
 
 import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,10 @@ from voltwatch.llm.byte_bpe import SPLIT_PATTERN
 _SPACE = r"[^\S\x1c-\x1f]"  # white space as the tokenizers' patterns know it
 PARTS = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
 PIECES = regex.compile(SPLIT_PATTERN)
+#: Marks that form one piece at the end of a word. An apostrophe may belong to a contraction.
+MARKS = string.punctuation.replace("'", "")
+#: From here on the classes of letters depend on the Unicode version.
+LATER_LETTERS = "\u0250"
 #: Words in a generation. A worker holds at most two, about 200 bytes a word, and one between tasks.
 GENERATION = 400_000
 
@@ -62,7 +67,11 @@ class PartIds(dict):
             self.clear()
         found = self.older.get(word)
         if found is None:
-            found = self._encode(" " + word)
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem.isalpha() and max(stem) < LATER_LETTERS:
+                found = self[stem] + self.inner_piece(word[len(stem) :])
+            else:
+                found = self._encode(" " + word)
         self[word] = found
         return found
 
@@ -81,7 +90,7 @@ class PartIds(dict):
     def _encode(self, part: str) -> bytes:
         if not part:
             return b""
-        if max(part) >= "\u0250":  # the classes of later letters depend on the Unicode version
+        if max(part) >= LATER_LETTERS:
             return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         if part[0] == " " and part[1:].isalpha() or len(pieces := PIECES.findall(part)) == 1:
             return self._piece(part)
