@@ -110,3 +110,12 @@ def test_sentinel_and_empty_month_options(spark):
     default = wx.station_months(sf.station_hours(lines), StudyParams()).first()
     as_null = wx.station_months(sf.station_hours(lines), StudyParams(), empty_as_null=True).first()
     assert default.rain_total_mm == 0.0 and as_null.rain_total_mm is None
+
+
+def test_whole_files_are_split_once_into_numbered_lines(spark):
+    files = {"A.CSV": "a\n\nb\n", "B.CSV": "x", "C.CSV": "\n\n"}  # made up for the test
+    lines = sf.numbered_lines(spark.createDataFrame([(n, bytearray(t.encode())) for n, t in files.items()], "file_name string, content binary"))
+    got = sorted((r.file_name, r.line_no, r.line) for r in lines.collect())
+    assert got == [("A.CSV", 1, "a"), ("A.CSV", 2, ""), ("A.CSV", 3, "b"), ("B.CSV", 1, "x"), ("C.CSV", 1, ""), ("C.CSV", 2, "")]
+    # A second split would run for every line, over its whole file.
+    assert lines._jdf.queryExecution().executedPlan().toString().count("split(") == 1
