@@ -76,3 +76,14 @@ def test_partition_overwrite_keeps_untouched_partitions(spark, scratch):
     stores.overwrite_partitions(spark.createDataFrame([(3, "a")], "v int, k string"), path, ["k"])
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("v", "k").collect())
     assert got == [(2, "b"), (3, "a")]
+
+
+def test_first_delivery_is_not_aggregated_again(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("1", "A", "D", "DEC", 2025, 1, 2.5, None), ("1", "B", "D", "DEC", 2025, 1, 3.5, None)],
+        "set_id string, set_name string, distributor string, indicator string, year int, month int, value double, generated_on date",
+    )
+    store = CurrentValueStore(spark, str(tmp_path / "store"))
+    store.merge(rows, "first")
+    assert [(r.value, r.generated_on, r.versions, r.set_name) for r in store.read().collect()] == [(3.5, None, 2, "B")]
+    assert [p.name for p in (tmp_path / "store" / "_staging").glob("*/*")] == ["delivery"]

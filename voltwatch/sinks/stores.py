@@ -109,19 +109,21 @@ MOST_DELIVERIES = 16
 CURRENT_COLUMNS = ["set_id", "indicator", "year", "month", "value", "generated_on", "versions"]
 
 
+#: Stands for a missing date behind all others.
+NO_DATE = 2**31 - 1
+
+
 def _holder_order():
     """Order of the row holding a key's current value: latest date, largest value,
     then smallest set name and distributor (nulls after text). ``min`` picks it."""
     days = F.datediff(F.col("generated_on"), F.lit("1970-01-01").cast("date"))
     return F.struct(
-        F.coalesce(-days, F.lit(2**31 - 1)).alias("d"),
+        F.coalesce(-days, F.lit(NO_DATE)).alias("d"),
         (-F.col("value")).alias("v"),
         F.col("set_name").isNull().alias("nn"),
         F.col("set_name").alias("n"),
         F.col("distributor").isNull().alias("na"),
         F.col("distributor").alias("a"),
-        F.col("generated_on").alias("g"),
-        F.col("value").alias("value"),
     )
 
 
@@ -136,8 +138,8 @@ def current_rows(clean: DataFrame, versions: str | None = None) -> DataFrame:
     agg = clean.groupBy(*PERIOD_KEY).agg(F.min(_holder_order()).alias("h"), count.alias("versions"))
     return agg.select(
         *PERIOD_KEY,
-        F.col("h.value").alias("value"),
-        F.col("h.g").alias("generated_on"),
+        (-F.col("h.v")).alias("value"),
+        F.when(F.col("h.d") != NO_DATE, F.date_from_unix_date(-F.col("h.d"))).alias("generated_on"),
         F.col("versions").cast("bigint"),
         F.col("h.n").alias("set_name"),
         F.col("h.a").alias("distributor"),
@@ -222,14 +224,14 @@ class CurrentValueStore:
         years = [r[0] for r in delivered.select("year").distinct().collect()]
         if years:
             parts = {year: self.stored_parts(year) for year in years}
-            merged = current_rows(reduce(DataFrame.union, [rows for rows, _, _ in parts.values()]), versions="versions")
-            staged_merge = f"{staging_root}/merged"
-            merged.write.partitionBy("year").parquet(staged_merge)
-            merged = self.spark.read.schema(CURRENT_SCHEMA).parquet(staged_merge).select(*CURRENT_SCHEMA.names)
-            overwrite_partitions(merged, self.data_path, ["year"])
+            # A year's first delivery has one row per key already.
+            first = [rows for rows, folded, single in parts.values() if not folded and single == [delivery_id]]
+            later = [rows for rows, folded, single in parts.values() if folded or single != [delivery_id]]
+            merged = first + ([current_rows(reduce(DataFrame.union, later), versions="versions")] if later else [])
+            overwrite_partitions(reduce(DataFrame.union, merged), self.data_path, ["year"])
             for year, (_, folded, single) in parts.items():
                 if len(single) >= self.most_deliveries:
-                    self._fold(merged, year, folded + single)
+                    self._fold(self.read(), year, folded + single)
         return delivered.select(*PERIOD_KEY)
 
     def cleanup(self) -> None:
