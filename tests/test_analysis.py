@@ -78,3 +78,13 @@ def test_municipality_mean_counts_each_set_month_once(spark):
         spark.createDataFrame([("1", 100.0), ("2", 50.0), ("3", 1.0)], "municipality_code string, population double"),
     )
     assert sorted((r.municipality_code, r.x, r.y) for r in points.collect()) == [("1", 100.0, 5.0), ("2", 50.0, 3.0)]
+
+
+def test_year_over_year_reads_the_annual_values_once(spark):
+    from voltwatch.operators.current import year_over_year
+
+    annual = spark.createDataFrame([("1", 2022, 8.0), ("1", 2024, 5.0), ("2", 2024, 7.0), ("1", 2025, 9.0)], "set_id string, year int, annual_dec double")
+    changes = year_over_year(annual, spark.createDataFrame([("1", "SP"), ("2", "SP")], "set_id string, state string"))
+    got = sorted((r.year, r.mean_annual_dec, r.prev_mean_annual_dec, r.change) for r in changes.collect())
+    assert got == [(2022, 8.0, None, None), (2024, 6.0, None, None), (2025, 9.0, 6.0, 3.0)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
