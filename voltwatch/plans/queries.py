@@ -497,18 +497,21 @@ def municipality_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_indicator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per state combining the state-level answers."""
     s = _study(spark, data_dir)
-    dec = an.rank_states(_tuples(s, "DEC").drop("indicator"), "mean_dec").select(
+    tuples = en.materialize(an.state_tuples(s.clean_year, s.pairs_dim, ["DEC", "FEC", "NumCon"]), "state tuples")
+    of = lambda code: tuples.where(F.col("indicator") == code).drop("indicator")
+    dec = an.rank_states(of("DEC"), "mean_dec").select(
         "state", "mean_dec", F.col("rank").alias("dec_rank")
     )
-    fec = an.rank_states(_tuples(s, "FEC").drop("indicator"), "mean_fec").select(
+    fec = an.rank_states(of("FEC"), "mean_fec").select(
         "state", "mean_fec", F.col("rank").alias("fec_rank")
     )
-    wm = an.weighted_means(_tuples(s, ["DEC", "FEC", "NumCon"]))
+    wm = an.weighted_means(tuples)
     wm = wm.groupBy("state").agg(
         F.max(F.when(F.col("indicator") == "DEC", F.col("weighted_mean"))).alias("weighted_dec"),
         F.max(F.when(F.col("indicator") == "FEC", F.col("weighted_mean"))).alias("weighted_fec"),
     )
-    share = cu.external_share(s.current, s.state_pairs, s.params.year).select("state", "dec_share")
+    current = en.materialize(ind.current_values(s.clean_year), "current values of the year")
+    share = cu.external_share(current, s.state_pairs, s.params.year).select("state", "dec_share")
     rain = s.state_months.groupBy("state").agg(F.avg("mean_rain_mm").alias("mean_rain_mm"))
     popu = pop.state_totals_check(s.sheet_rows, s.params).select("state", F.col("loaded_sum").alias("population"))
     base = dec.join(fec, "state", "full_outer")
