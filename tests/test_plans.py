@@ -10,6 +10,7 @@ from voltwatch.config import StudyParams
 from voltwatch.operators import analysis as an
 from voltwatch.operators import crosswalk as cw
 from voltwatch.operators import enrich as en
+from voltwatch.operators import shifts
 from voltwatch.plans import queries as q
 from voltwatch.plans.study import Study
 
@@ -72,3 +73,16 @@ def test_results_ignore_partitioning(spark, small_dir):
     b = an.rank_states(an.state_tuples(s.indicators.repartition(3, "month"), s.state_pairs.repartition(5), "FEC").drop("indicator"), "mean_fec")
     round6 = lambda rows: sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
     assert round6(a.collect()) == round6(b.collect())
+
+
+def test_scorecard_types_the_delivered_rows_once(spark, small_dir):
+    plan = q.state_indicator_scorecard(spark, small_dir)._jdf.queryExecution().toString()
+    assert "continuity_indicators" not in plan
+
+
+def test_level_shifts_deal_series_to_more_tasks_the_more_rows_there_are(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(shifts, "ROWS_PER_TASK", 100)
+    tasks = Study(spark, small_dir).raw_indicators.count() // 100 + 1
+    plan = q.continuity_level_shifts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange " in line]
+    assert len(dealt) == 1 and f", {tasks})" in dealt[0]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SERIES = ["set_id", "indicator"]
 LEAST_MONTHS = 12
+#: Delivered rows of all indicators for each task that looks through series.
+ROWS_PER_TASK = 1_000_000
 
 
 def level_shifts(current: DataFrame, least: int = LEAST_MONTHS) -> DataFrame:

@@ -609,7 +609,11 @@ def distributor_continuity_index(spark: SparkSession, data_dir: str) -> DataFram
 
 def continuity_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each set's monthly duration or frequency moved lastingly to another level."""
-    return sh.level_shifts(_study(spark, data_dir).current)
+    s = _study(spark, data_dir)
+    series = s.clean_all_years.where("year is not null and indicator in ('DEC', 'FEC')")
+    # Whole series are dealt out once, to more tasks the more rows there are, so that what a task holds doesn't grow.
+    series = series.repartition(s.raw_indicators.count() // sh.ROWS_PER_TASK + 1, *sh.SERIES)
+    return sh.level_shifts(ind.current_values(series))
 
 
 def gap_filled_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
